@@ -6,9 +6,16 @@ the tables it needs, with their fixed schemas, and returns the lazy result of th
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirepath.operators import aging, cleaning, distributions, events as ev, funnel, hygiene, journeys, kpis, weekly
+from hirepath.plans import loading, reports
+from hirepath.session import new_run_folder
+from hirepath.sources import validation
+from hirepath.sources.csv import read_report_csv, write_csv
+from hirepath.sources.schemas import TABLE_NAMES
 from hirepath.sources.tables import read_table
 
 
@@ -258,3 +265,64 @@ def candidates_by_role(spark: SparkSession, d: str) -> DataFrame:
 
 def hired_by_role(spark: SparkSession, d: str) -> DataFrame:
     return distributions.hired_by_role(_events(spark, d), _candidates(spark, d))
+
+
+# Loading, validation and exports
+def table_row_counts(spark: SparkSession, d: str) -> DataFrame:
+    return validation.table_row_counts(loading.read_inputs(spark, d))
+
+
+def constraint_violations(spark: SparkSession, d: str) -> DataFrame:
+    return validation.constraint_violations(loading.read_inputs(spark, d))
+
+
+def load_tables(spark: SparkSession, d: str) -> DataFrame:
+    """A strict load into a new warehouse folder; inputs breaking a constraint load nothing."""
+    return loading.load_tables(spark, loading.read_inputs(spark, d), new_run_folder(spark, "load_tables"))
+
+
+def load_tables_lenient(spark: SparkSession, d: str) -> DataFrame:
+    """A non-strict load: exact repeats of logged rows are stored once, the rest unchanged."""
+    return loading.load_tables(spark, loading.read_inputs(spark, d), new_run_folder(spark, "load_tables"), strict=False)
+
+
+def export_reports(spark: SparkSession, d: str) -> DataFrame:
+    """Load the tables (non-strict), then write the six report datasets from the stored copies."""
+    run = new_run_folder(spark, "export_reports")
+    warehouse = os.path.join(run, "warehouse")
+    loading.load_tables(spark, loading.read_inputs(spark, d), warehouse, strict=False)
+    tables = {name: loading.read_loaded(spark, warehouse, name) for name in TABLE_NAMES}
+    return reports.export_reports(spark, tables, os.path.join(run, "reports"))
+
+
+def export_clean(spark: SparkSession, d: str) -> DataFrame:
+    return reports.export_clean(spark, _candidates(spark, d), _events(spark, d), new_run_folder(spark, "export_clean"))
+
+
+# An example statement for ad hoc SQL over the input tables: hires per source channel.
+EXAMPLE_STATEMENT = """
+SELECT c.source_channel, COUNT(DISTINCT e.candidate_id) AS hired_candidates
+FROM stage_events e JOIN candidates c ON c.candidate_id = e.candidate_id
+WHERE e.stage_name = 'Hired'
+GROUP BY c.source_channel
+"""
+
+
+def run_sql(spark: SparkSession, d: str, statement: str = EXAMPLE_STATEMENT) -> DataFrame:
+    return reports.run_sql(spark, statement, loading.read_inputs(spark, d))
+
+
+def sync_current_stage(spark: SparkSession, d: str) -> DataFrame:
+    """Store candidates with current_stage synced from the log; return (candidate_id, current_stage)."""
+    path = os.path.join(new_run_folder(spark, "sync_current_stage"), "candidates")
+    cleaning.sync_current_stage(_candidates(spark, d), _events(spark, d)).write.parquet(path)
+    return spark.read.parquet(path).select("candidate_id", "current_stage")
+
+
+def write_report_csv(spark: SparkSession, d: str) -> DataFrame:
+    """Write role_funnel_metrics as CSV twice to one folder and read the folder back."""
+    report = funnel.role_funnel_metrics(_events(spark, d), _candidates(spark, d))
+    path = os.path.join(new_run_folder(spark, "write_report_csv"), "role_funnel_metrics")
+    write_csv(report, path, single_file=True)
+    write_csv(report, path, single_file=True)
+    return read_report_csv(spark, path, report.schema)
