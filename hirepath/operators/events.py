@@ -59,6 +59,20 @@ def step_flags(spec: FunnelSpec = DEFAULT_SPEC, stage: str = "stage_name") -> li
     ]
 
 
+def stale_condition(spec: FunnelSpec = DEFAULT_SPEC) -> F.Column:
+    """True for a row that is a finished, non-terminal stay longer than the stale threshold.
+
+    Evaluated on a raw row, so it can feed duplicate-insensitive aggregates directly.
+    """
+    seconds = (parse_time(F.col("exited_stage_at")) - parse_time(F.col("entered_stage_at"))).cast("long")
+    return (
+        is_present(F.col("entered_stage_at"))
+        & is_present(F.col("exited_stage_at"))
+        & ~F.col("stage_name").isin(*spec.terminal_stages, spec.invalid_marker)
+        & (seconds > spec.stale_after_days * 86400)
+    )
+
+
 def finished_stays(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, extra: tuple[str, ...] = ()) -> DataFrame:
     """Distinct finished, non-terminal stays with their length in whole seconds.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirepath.functions import is_missing, is_present, parse_time
-from hirepath.operators.events import distinct_events
+from hirepath.operators.events import stale_condition
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 
 CHECK_ORDER = (
@@ -51,8 +51,16 @@ def _duplicate_count(candidates: DataFrame, spec: FunnelSpec) -> DataFrame:
     return groups.agg(F.count_if(F.col("count") > 1).alias("duplicate_candidates"))
 
 
+def distinct_event_count(condition: F.Column) -> F.Column:
+    """Distinct events meeting ``condition``.
+
+    Rows failing the condition map to NULL, which the map-side partial aggregate collapses, so
+    only matching rows reach the shuffle.
+    """
+    return F.count_distinct(F.when(condition, F.col("event_id")))
+
+
 def _event_row_counts(events: DataFrame, spec: FunnelSpec) -> DataFrame:
-    rows = distinct_events(events, "stage_name", "entered_stage_at", "exited_stage_at")
     entered = parse_time(F.col("entered_stage_at"))
     exited = parse_time(F.col("exited_stage_at"))
     date_issue = (
@@ -61,22 +69,24 @@ def _event_row_counts(events: DataFrame, spec: FunnelSpec) -> DataFrame:
         & ~F.col("stage_name").isin(*spec.terminal_stages)
         & (exited <= entered)
     )
-    return rows.agg(
-        F.count_if(~F.col("stage_name").isin(*spec.valid_labels)).alias("invalid_stage_labels"),
-        F.count_if(date_issue).alias("stage_date_issues_exited_le_entered"),
+    return events.agg(
+        distinct_event_count(~F.col("stage_name").isin(*spec.valid_labels)).alias("invalid_stage_labels"),
+        distinct_event_count(date_issue).alias("stage_date_issues_exited_le_entered"),
     )
 
 
 def candidate_rollup(events: DataFrame, scorecards: DataFrame | None, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per candidate of the log with exact-label flags, and whether any scorecard names them.
+    """One row per candidate of the log: exact-label flags, a stale-stay flag, and a scorecard flag.
 
-    Both sides are reduced to one row per candidate before they meet, so the join is one-to-one.
+    Repeated deliveries cannot change a flag, so the log is rolled up without de-duplication;
+    both sides are reduced to one row per candidate before they meet, so the join is one-to-one.
     """
     flags = events.groupBy("candidate_id").agg(
         *[
             F.max(F.col("stage_name") == label).alias(f"has_{label.lower()}")
             for label in ("Offer", "Hired", "Rejected", "Withdrawn", "Panel")
-        ]
+        ],
+        F.max(F.coalesce(stale_condition(spec), F.lit(False))).alias("has_stale"),
     )
     if scorecards is None:
         return flags

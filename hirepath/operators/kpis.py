@@ -1,7 +1,8 @@
 """Headline KPIs as (metric, value DOUBLE) rows.
 
 The event-based KPIs come from one per-candidate rollup of the log joined to the candidates
-that have a scorecard, so a single pass answers the stage counts and both rates.
+that have a scorecard, so a single pass answers the stage counts, the stale count and both
+rates; only the marker-label count needs a second, shuffle-light pass.
 """
 
 from __future__ import annotations
@@ -10,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirepath.functions import ratio_half_even
-from hirepath.operators.aging import stale_stays
-from hirepath.operators.events import distinct_events
-from hirepath.operators.hygiene import candidate_rollup
+from hirepath.operators.events import stale_condition
+from hirepath.operators.hygiene import candidate_rollup, distinct_event_count
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 
 SUMMARY_ORDER = (
@@ -54,6 +54,7 @@ def _stage_counts(events: DataFrame, scorecards: DataFrame | None, spec: FunnelS
         F.count_if("has_rejected").alias("rejected"),
         F.count_if("has_withdrawn").alias("withdrawn"),
         F.count_if("has_panel").alias("panel_candidates"),
+        F.count_if("has_stale").alias("stale_candidates_gt_7d"),
         *(
             [F.count_if(F.col("has_panel") & F.col("has_scorecard")).alias("panel_with_scorecards")]
             if scorecards is not None
@@ -69,12 +70,12 @@ def _stage_counts(events: DataFrame, scorecards: DataFrame | None, spec: FunnelS
 
 
 def _stale_candidates(events: DataFrame, spec: FunnelSpec) -> DataFrame:
-    return stale_stays(events, spec).agg(F.count_distinct("candidate_id").alias("stale_candidates_gt_7d"))
+    stale = events.filter(stale_condition(spec))
+    return stale.agg(F.count_distinct("candidate_id").alias("stale_candidates_gt_7d"))
 
 
 def _invalid_marker(events: DataFrame, spec: FunnelSpec) -> DataFrame:
-    rows = distinct_events(events, "stage_name")
-    return rows.agg(F.count_if(F.col("stage_name") == spec.invalid_marker).alias("invalid_stage_events"))
+    return events.agg(distinct_event_count(F.col("stage_name") == spec.invalid_marker).alias("invalid_stage_events"))
 
 
 def _one(row: DataFrame, name: str) -> DataFrame:
@@ -135,9 +136,17 @@ def kpi_summary(
         metric_rows(_total_candidates(candidates), ["total_candidates"]),
         metric_rows(
             _stage_counts(events, scorecards, spec),
-            ["offers", "hired", "rejected", "withdrawn", "offer_acceptance_rate", "panel_candidates", "scorecard_completion_rate"],
+            [
+                "offers",
+                "hired",
+                "rejected",
+                "withdrawn",
+                "offer_acceptance_rate",
+                "stale_candidates_gt_7d",
+                "panel_candidates",
+                "scorecard_completion_rate",
+            ],
         ),
-        metric_rows(_stale_candidates(events, spec), ["stale_candidates_gt_7d"]),
         metric_rows(_invalid_marker(events, spec), ["invalid_stage_events"]),
     ]
     out = rows[0]
