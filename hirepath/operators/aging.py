@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirepath.functions import days_half_up, is_present, mean_days_half_up, parse_time, seconds_to_days
 from hirepath.functions.times import SECONDS_PER_DAY
-from hirepath.operators.events import distinct_events, finished_stays
+from hirepath.operators.events import distinct_events, finished_stays, stale_condition
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 31, 0, 0, 0)
@@ -69,8 +69,11 @@ def stage_metrics(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFra
 
 
 def stale_stays(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct finished stays longer than the stale threshold, tested on exact seconds."""
-    return finished_stays(events, spec, extra).filter(_stale(spec))
+    """Distinct finished stays longer than the stale threshold, tested on exact seconds.
+
+    The threshold is applied to the raw rows, so only stale rows are de-duplicated.
+    """
+    return finished_stays(events, spec, extra, only=stale_condition(spec))
 
 
 def stage_aging_report(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:

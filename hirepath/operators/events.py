@@ -73,18 +73,27 @@ def stale_condition(spec: FunnelSpec = DEFAULT_SPEC) -> F.Column:
     )
 
 
-def finished_stays(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, extra: tuple[str, ...] = ()) -> DataFrame:
+def finished_stays(
+    events: DataFrame,
+    spec: FunnelSpec = DEFAULT_SPEC,
+    extra: tuple[str, ...] = (),
+    only: F.Column | None = None,
+) -> DataFrame:
     """Distinct finished, non-terminal stays with their length in whole seconds.
 
     A stay is kept when both times hold text and its label is neither terminal nor the marker
-    label, compared as stored. ``seconds`` is NULL when either time does not parse.
+    label, compared as stored. ``seconds`` is NULL when either time does not parse. ``only``
+    narrows the raw rows further before they are de-duplicated, so that only the rows a report
+    needs are shuffled.
     """
-    cols = ("candidate_id", "stage_name", "entered_stage_at", "exited_stage_at", *extra)
-    rows = distinct_events(events, *cols)
     keep = (
         is_present(F.col("entered_stage_at"))
         & is_present(F.col("exited_stage_at"))
         & ~F.col("stage_name").isin(*spec.terminal_stages, spec.invalid_marker)
     )
+    if only is not None:
+        keep = keep & only
+    cols = ("candidate_id", "stage_name", "entered_stage_at", "exited_stage_at", *extra)
+    rows = distinct_events(events.filter(keep), *cols)
     seconds = (parse_time(F.col("exited_stage_at")) - parse_time(F.col("entered_stage_at"))).cast("long")
-    return rows.filter(keep).withColumn("seconds", seconds)
+    return rows.withColumn("seconds", seconds)
