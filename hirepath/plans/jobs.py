@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirepath.operators import aging, cleaning, distributions, events as ev, funnel, hygiene, journeys, kpis, weekly
+from hirepath.operators import aging, cleaning, distributions, events as ev, funnel, hygiene, journeys, kpis, propensity, weekly
 from hirepath.plans import loading, reports
 from hirepath.session import new_run_folder
 from hirepath.sources import validation
@@ -326,3 +326,7 @@ def write_report_csv(spark: SparkSession, d: str) -> DataFrame:
     write_csv(report, path, single_file=True)
     write_csv(report, path, single_file=True)
     return read_report_csv(spark, path, report.schema)
+
+
+def hire_propensity_model(spark: SparkSession, d: str) -> DataFrame:
+    return propensity.hire_propensity_model(_events(spark, d), _candidates(spark, d))
