@@ -60,6 +60,22 @@ def distinct_event_count(condition: F.Column) -> F.Column:
     return F.count_distinct(F.when(condition, F.col("event_id")))
 
 
+def _candidate_counts(candidates: DataFrame, spec: FunnelSpec) -> DataFrame:
+    """The three missing-field counts and the duplicate-group count in one grouped pass."""
+    groups = candidates.groupBy(*spec.duplicate_key).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_missing(F.col("owner"))).alias("owner"),
+        F.count_if(is_missing(F.col("target_role"))).alias("role"),
+        F.count_if(is_missing(F.col("current_stage"))).alias("stage"),
+    )
+    return groups.agg(
+        F.coalesce(F.sum("owner"), F.lit(0)).alias("missing_owner"),
+        F.coalesce(F.sum("role"), F.lit(0)).alias("missing_target_role"),
+        F.coalesce(F.sum("stage"), F.lit(0)).alias("missing_current_stage"),
+        F.count_if(F.col("rows") > 1).alias("duplicate_candidates"),
+    )
+
+
 def _event_row_counts(events: DataFrame, spec: FunnelSpec) -> DataFrame:
     entered = parse_time(F.col("entered_stage_at"))
     exited = parse_time(F.col("exited_stage_at"))
@@ -151,12 +167,11 @@ def data_hygiene_report(
 ) -> DataFrame:
     """The eight checks stacked in their fixed order.
 
-    The candidate checks share one scan, the two row checks one pass over distinct events, and
-    the two candidate-level checks one per-candidate rollup joined to the scored candidates.
+    The four candidate checks share one grouped pass, the two row checks one pass over the log,
+    and the two candidate-level checks one per-candidate rollup joined to the scored candidates.
     """
     parts = [
-        _checks(_missing_counts(candidates), CHECK_ORDER[:3]),
-        _checks(_duplicate_count(candidates, spec), CHECK_ORDER[3:4]),
+        _checks(_candidate_counts(candidates, spec), CHECK_ORDER[:4]),
         _checks(_event_row_counts(events, spec), CHECK_ORDER[4:6]),
         _checks(_rollup_counts(candidate_rollup(events, scorecards, spec)), CHECK_ORDER[6:8]),
     ]
