@@ -149,7 +149,8 @@ def open_stale_stays(events: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, spec
     """
     rows = distinct_events(events, "candidate_id", "stage_name", "entered_stage_at", "exited_stage_at")
     entered = parse_time(F.col("entered_stage_at"))
-    moment = F.lit(as_of).cast("timestamp_ntz")
+    # Built from its text so that no time zone is applied to the moment.
+    moment = F.lit(as_of.strftime("%Y-%m-%dT%H:%M:%S")).cast("timestamp_ntz")
     seconds = (moment - entered).cast("long")
     return (
         rows.filter(F.col("stage_name").isin(*spec.active_stages) & ~is_present(F.col("exited_stage_at")))
