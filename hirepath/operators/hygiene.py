@@ -196,3 +196,26 @@ def orphan_stage_events(events: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def dedupe_orphans(events: DataFrame, orphan_ids: DataFrame) -> DataFrame:
     return events.join(orphan_ids, "candidate_id", "left_semi").distinct().select(events.columns)
+
+
+MARKET_CHECKS = ("repeated_rows", "inverted_bands", "missing_band", "missing_role_family", "missing_location")
+
+
+def market_map_issues(market: DataFrame) -> DataFrame:
+    """(check_name, n) data-quality counts of the market pay map, in a fixed order.
+
+    repeated_rows: rows that exactly repeat an earlier row (a pair adds 1); inverted_bands: the
+    low end above the high end; missing_band: either end NULL; missing_role_family and
+    missing_location: NULL or only spaces.
+    """
+    groups = market.groupBy(*market.columns).agg(F.count(F.lit(1)).alias("rows"))
+    row = groups.agg(
+        F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("repeated_rows"),
+        F.coalesce(F.sum(F.when(F.col("est_comp_low") > F.col("est_comp_high"), F.col("rows"))), F.lit(0)).alias("inverted_bands"),
+        F.coalesce(
+            F.sum(F.when(F.col("est_comp_low").isNull() | F.col("est_comp_high").isNull(), F.col("rows"))), F.lit(0)
+        ).alias("missing_band"),
+        F.coalesce(F.sum(F.when(is_missing(F.col("role_family")), F.col("rows"))), F.lit(0)).alias("missing_role_family"),
+        F.coalesce(F.sum(F.when(is_missing(F.col("location")), F.col("rows"))), F.lit(0)).alias("missing_location"),
+    )
+    return _checks(row, MARKET_CHECKS).orderBy("ord").drop("ord")

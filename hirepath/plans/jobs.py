@@ -10,7 +10,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirepath.operators import aging, cleaning, distributions, events as ev, funnel, hygiene, journeys, kpis, propensity, weekly
+from hirepath.operators import (
+    aging,
+    cleaning,
+    distributions,
+    events as ev,
+    funnel,
+    hygiene,
+    interviews,
+    journeys,
+    kpis,
+    propensity,
+    weekly,
+)
 from hirepath.plans import loading, reports
 from hirepath.session import new_run_folder
 from hirepath.sources import validation
@@ -330,3 +342,11 @@ def write_report_csv(spark: SparkSession, d: str) -> DataFrame:
 
 def hire_propensity_model(spark: SparkSession, d: str) -> DataFrame:
     return propensity.hire_propensity_model(_events(spark, d), _candidates(spark, d))
+
+
+def scorecard_competency_summary(spark: SparkSession, d: str) -> DataFrame:
+    return interviews.scorecard_competency_summary(_scorecards(spark, d))
+
+
+def market_map_issues(spark: SparkSession, d: str) -> DataFrame:
+    return hygiene.market_map_issues(read_table(spark, d, "talent_market_map"))
