@@ -16,6 +16,7 @@ from hirepath.functions import days_half_up, is_present, mean_days_half_up, pars
 from hirepath.functions.times import SECONDS_PER_DAY
 from hirepath.operators.events import distinct_events, finished_stays, stale_condition
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
+from hirepath.operators.ordering import order_small
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 31, 0, 0, 0)
 
@@ -64,7 +65,7 @@ def stage_metrics(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFra
         .groupBy("stage_name")
         .agg(*_aging_aggregates())
         .select("stage_name", *_aging_columns())
-        .orderBy("stage_name")
+        .transform(lambda df: order_small(df, "stage_name"))
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirepath.operators.events import distinct_events
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
+from hirepath.operators.ordering import order_small
 
 
 def events_by_stage(events: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def events_by_stage(events: DataFrame) -> DataFrame:
         distinct_events(events, "stage_name")
         .groupBy("stage_name")
         .agg(F.count(F.lit(1)).alias("n_events"))
-        .orderBy(F.col("n_events").desc(), "stage_name")
+        .transform(lambda df: order_small(df, F.col("n_events").desc(), "stage_name"))
     )
 
 
@@ -24,7 +25,7 @@ def candidates_by_role(candidates: DataFrame) -> DataFrame:
     return (
         candidates.groupBy("target_role")
         .agg(F.count(F.lit(1)).alias("n_candidates"))
-        .orderBy(F.col("n_candidates").desc(), F.col("target_role").asc_nulls_first())
+        .transform(lambda df: order_small(df, F.col("n_candidates").desc(), F.col("target_role").asc_nulls_first()))
     )
 
 
@@ -44,5 +45,5 @@ def hired_by_role(events: DataFrame, candidates: DataFrame, spec: FunnelSpec = D
         hires.join(candidates.select("candidate_id", "target_role"), "candidate_id", "inner")
         .groupBy("target_role")
         .agg(F.sum("n").alias("hired_count"))
-        .orderBy(F.col("hired_count").desc(), F.col("target_role").asc_nulls_first())
+        .transform(lambda df: order_small(df, F.col("hired_count").desc(), F.col("target_role").asc_nulls_first()))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hirepath.functions import is_missing, parse_time, ratio_half_up, strip_text, year_week
 from hirepath.operators.events import step_flags
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
+from hirepath.operators.ordering import order_small
 
 
 def stage_reach(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, stage: F.Column | None = None) -> DataFrame:
@@ -72,7 +73,7 @@ def funnel_by(
         reach.groupBy(column)
         .agg(*_step_sums(spec, steps))
         .select(F.col(column), *funnel_columns(spec, exits=False))
-        .orderBy(F.col("n_sourced").desc(), F.col(column).asc_nulls_first())
+        .transform(lambda df: order_small(df, F.col("n_sourced").desc(), F.col(column).asc_nulls_first()))
     )
 
 
@@ -116,5 +117,5 @@ def weekly_cohort_funnel(events: DataFrame, candidates: DataFrame, spec: FunnelS
     return (
         reach.groupBy("cohort_week")
         .agg(F.count(F.lit(1)).alias("n_candidates"), *_step_sums(spec))
-        .orderBy(F.col("cohort_week").asc_nulls_first())
+        .transform(lambda df: order_small(df, F.col("cohort_week").asc_nulls_first()))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hirepath.functions import is_missing, is_present, parse_time
 from hirepath.operators.events import stale_condition
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
+from hirepath.operators.ordering import order_small
 
 CHECK_ORDER = (
     "missing_owner",
@@ -180,7 +181,7 @@ def data_hygiene_report(
         report = report.unionByName(part)
     offset = {name: i for i, name in enumerate(CHECK_ORDER)}
     order = F.create_map(*[x for name, i in offset.items() for x in (F.lit(name), F.lit(i))])
-    return report.orderBy(order[F.col("check_name")]).drop("ord")
+    return order_small(report, order[F.col("check_name")]).drop("ord")
 
 
 def orphan_stage_events(events: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -218,4 +219,4 @@ def market_map_issues(market: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(is_missing(F.col("role_family")), F.col("rows"))), F.lit(0)).alias("missing_role_family"),
         F.coalesce(F.sum(F.when(is_missing(F.col("location")), F.col("rows"))), F.lit(0)).alias("missing_location"),
     )
-    return _checks(row, MARKET_CHECKS).orderBy("ord").drop("ord")
+    return order_small(_checks(row, MARKET_CHECKS), "ord").drop("ord")

@@ -14,6 +14,7 @@ from hirepath.functions import ratio_half_even
 from hirepath.operators.events import stale_condition
 from hirepath.operators.hygiene import candidate_rollup, distinct_event_count
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
+from hirepath.operators.ordering import order_small
 
 SUMMARY_ORDER = (
     "open_roles",
@@ -95,7 +96,7 @@ def kpi_total_candidates(candidates: DataFrame) -> DataFrame:
 def kpi_stage_candidates(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Distinct candidates with an Offer, Hired, Rejected, Withdrawn and Panel stay."""
     names = ["offers", "hired", "rejected", "withdrawn", "panel_candidates"]
-    return metric_rows(_stage_counts(events, None, spec), names).orderBy("ord").drop("ord")
+    return order_small(metric_rows(_stage_counts(events, None, spec), names), "ord").drop("ord")
 
 
 def kpi_offer_acceptance_rate(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -153,4 +154,4 @@ def kpi_summary(
     for part in rows[1:]:
         out = out.unionByName(part)
     order = F.create_map(*[x for i, name in enumerate(SUMMARY_ORDER) for x in (F.lit(name), F.lit(i))])
-    return out.orderBy(order[F.col("metric")]).drop("ord")
+    return order_small(out, order[F.col("metric")]).drop("ord")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hirepath.functions import is_present, parse_time, year_week
 from hirepath.operators.events import distinct_events, step_flags
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
+from hirepath.operators.ordering import order_small
 
 
 def _dated(events: DataFrame, spec: FunnelSpec) -> DataFrame:
@@ -44,7 +45,7 @@ def weekly_metrics(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFr
         _week_flags(events, spec)
         .groupBy("year_week")
         .agg(*_week_sums(spec))
-        .orderBy(F.col("year_week").asc_nulls_first())
+        .transform(lambda df: order_small(df, F.col("year_week").asc_nulls_first()))
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirepath.sources.schemas import CANDIDATE_REFERENCES, NOT_NULL, PRIMARY_KEYS, TABLE_NAMES
+from hirepath.operators.ordering import order_small
 
 COUNT_SCHEMA = "table_name string, constraint_name string, n long"
 
@@ -67,7 +68,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.orderBy("ord").drop("ord")
+    return order_small(out, "ord").drop("ord")
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -78,4 +79,4 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("table_name"), "n", F.lit(i).alias("ord")
         )
         out = row if out is None else out.unionByName(row)
-    return out.orderBy("ord").drop("ord")
+    return order_small(out, "ord").drop("ord")
