@@ -8,11 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and partition counts at run
-# time and splits skewed join partitions; the UI is off for batch runs.
+# time and splits skewed join partitions; stream state (which for the ingest holds every event
+# id seen) lives in RocksDB on local disk instead of executor memory; the UI is off for batch
+# runs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
