@@ -112,10 +112,10 @@ def candidate_rollup(events: DataFrame, scorecards: DataFrame | None, spec: Funn
 
 
 def _rollup_counts(rollup: DataFrame) -> DataFrame:
-    return rollup.agg(
-        F.count_if(F.col("has_hired") & ~F.col("has_offer")).alias("hired_without_offer"),
-        F.count_if(F.col("has_panel") & ~F.col("has_scorecard")).alias("panel_without_scorecard"),
-    )
+    counts = [F.count_if(F.col("has_hired") & ~F.col("has_offer")).alias("hired_without_offer")]
+    if "has_scorecard" in rollup.columns:
+        counts.append(F.count_if(F.col("has_panel") & ~F.col("has_scorecard")).alias("panel_without_scorecard"))
+    return rollup.agg(*counts)
 
 
 def missing_owner(candidates: DataFrame) -> DataFrame:
@@ -150,8 +150,7 @@ def stage_date_issues_exited_le_entered(events: DataFrame, spec: FunnelSpec = DE
 
 def hired_without_offer(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Candidates with a Hired stay and no Offer stay, in any order."""
-    rollup = candidate_rollup(events, None, spec).withColumn("has_scorecard", F.lit(True))
-    return _checks(_rollup_counts(rollup), ["hired_without_offer"]).drop("ord")
+    return _checks(_rollup_counts(candidate_rollup(events, None, spec)), ["hired_without_offer"]).drop("ord")
 
 
 def panel_without_scorecard(events: DataFrame, scorecards: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
