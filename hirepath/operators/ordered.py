@@ -50,7 +50,7 @@ def consecutive_pairs(
     keys = [group, *order]
     # An explicit partition count keeps adaptive execution from merging slices, so both uses of
     # the shuffle below see the same slices.
-    ranged = df.select(*keys, value).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.select(*keys, value).repartitionByRange(n, *keys)
     out_schema = T.StructType(
         [
             T.StructField(group, T.LongType()),
@@ -58,7 +58,9 @@ def consecutive_pairs(
             T.StructField("to_value", T.StringType()),
         ]
     )
-    inside = ranged.select(group, value).mapInPandas(_pairs_in_slice(group, value), out_schema)
+    inside = ranged.sortWithinPartitions(*keys).select(group, value).mapInPandas(_pairs_in_slice(group, value), out_schema)
+    # The first and last row of a slice need no sort: they are the slice's least and greatest
+    # keys, taken from the same shuffle output.
     row = F.struct(*keys, value)
     edges = ranged.groupBy(F.spark_partition_id().alias("slice")).agg(
         F.min(row).alias("first"), F.max(row).alias("last")
