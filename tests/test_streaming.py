@@ -137,3 +137,8 @@ def test_current_stage_follows_the_latest_stay_only(spark, tmp_path):
     want = cleaning.sync_current_stage(people, all_rows(spark))
     assert same_rows(stored.collect(), want.collect()), first_difference(stored.collect(), want.collect())
     assert stored.filter(F.col("candidate_id") == 1).first().owner == " x "
+    current_stage.compact(spark, table)
+    compacted = current_stage.read_candidates(spark, table)
+    assert same_rows(compacted.collect(), want.collect())
+    current_stage.compact(spark, table)
+    assert same_rows(current_stage.read_candidates(spark, table).collect(), want.collect())
