@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,24 +41,55 @@ def report_plans(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame, boo
     ]
 
 
-def export_reports(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, raise_on_failure: bool = False) -> DataFrame:
+def export_reports(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    out_dir: str,
+    raise_on_failure: bool = False,
+    parallel: int = 6,
+) -> DataFrame:
     """Write the six reports as headed CSV datasets under ``out_dir``, in order.
 
-    ``tables`` are the loaded, uncleaned tables. Each report replaces its previous copy; the run
-    stops at the first report that fails, so later reports are not written. Returns
-    (report, n_rows) for every report written, counted from the stored copy.
+    ``tables`` are the loaded, uncleaned tables. The reports are computed concurrently (up to
+    ``parallel`` at a time, each persisted once computed) and then written strictly in order:
+    each replaces its previous copy, and the first report that fails stops the run, so it and the
+    reports after it are not written. Returns (report, n_rows) for every report written, counted
+    from the stored copy.
     """
+    plans = report_plans(tables)
+    group = f"export-reports-{uuid.uuid4().hex[:8]}"
+
+    def materialize(name: str, plan: DataFrame) -> DataFrame:
+        spark.sparkContext.setJobGroup(f"{group}-{name}", f"report {name}", interruptOnCancel=True)
+        cached = plan.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.count()
+        return cached
+
     written = []
-    for name, plan, small in report_plans(tables):
-        path = os.path.join(out_dir, name)
-        try:
-            write_csv(plan, path, single_file=small)
-        except Exception:
-            log.exception("report %s failed; later reports are not written", name)
-            if raise_on_failure:
-                raise
-            break
-        written.append((name, count_csv_rows(spark, path)))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [(name, small, pool.submit(materialize, name, plan)) for name, plan, small in plans]
+        failed = False
+        for i, (name, small, future) in enumerate(futures):
+            if failed:
+                spark.sparkContext.cancelJobGroup(f"{group}-{name}")
+                continue
+            path = os.path.join(out_dir, name)
+            try:
+                cached = future.result()
+                write_csv(cached, path, single_file=small)
+            except Exception:
+                log.exception("report %s failed; later reports are not written", name)
+                failed = True
+                if raise_on_failure:
+                    for later, _, _ in futures[i + 1 :]:
+                        spark.sparkContext.cancelJobGroup(f"{group}-{later}")
+                    raise
+                continue
+            cached.unpersist()
+            written.append((name, count_csv_rows(spark, path)))
+        for name, _, future in futures:
+            if future.done() and future.exception() is None:
+                future.result().unpersist()
     return spark.createDataFrame(written, WRITTEN_SCHEMA)
 
 
