@@ -25,13 +25,14 @@ def dedupe_stage_events(events: DataFrame) -> DataFrame:
     return events.distinct()
 
 
-def entry_order_key(entered: str = "entered_stage_at") -> F.Column:
+def entry_order_key(parsed: str = "entered") -> F.Column:
     """Sort key of a stay by entry time in which an unknown entry counts as the latest.
 
-    A struct (unknown, entry time, event_id): unknown is 1 for a NULL, blank or unparseable
-    entry, so those stays sort after every dated one and among themselves by ``event_id``.
+    ``parsed`` names a column holding the parsed entry time. A struct (unknown, entry time,
+    event_id): unknown is 1 for a NULL, blank or unparseable entry, so those stays sort after
+    every dated one and among themselves by ``event_id``.
     """
-    ts = parse_time(F.col(entered))
+    ts = F.col(parsed)
     return F.struct(
         F.when(ts.isNull(), 1).otherwise(0).alias("unknown"),
         ts.alias("entered"),
@@ -46,9 +47,8 @@ def latest_stage(events: DataFrame) -> DataFrame:
     time and ties go to the higher ``event_id``. ``max_by`` is a plain aggregate, so a candidate
     holding a large share of the log is reduced map-side and never gathered into one task.
     """
-    return events.groupBy("candidate_id").agg(
-        F.max_by(F.col("stage_name"), entry_order_key()).alias("latest_stage")
-    )
+    parsed = events.withColumn("entered", parse_time(F.col("entered_stage_at")))
+    return parsed.groupBy("candidate_id").agg(F.max_by(F.col("stage_name"), entry_order_key()).alias("latest_stage"))
 
 
 def step_flags(spec: FunnelSpec = DEFAULT_SPEC, stage: str = "stage_name") -> list[F.Column]:

@@ -110,9 +110,8 @@ def weekly_cohort_funnel(events: DataFrame, candidates: DataFrame, spec: FunnelS
     The cohort is the Monday week of ``applied_at``; an unknown application time gives the NULL
     cohort.
     """
-    cohort = candidates.select(
-        "candidate_id", year_week(F.to_date(parse_time(F.col("applied_at")))).alias("cohort_week")
-    )
+    applied = candidates.select("candidate_id", F.to_date(parse_time(F.col("applied_at"))).alias("applied_date"))
+    cohort = applied.select("candidate_id", year_week(F.col("applied_date")).alias("cohort_week"))
     reach = stage_reach(events, spec).join(cohort, "candidate_id", "inner")
     return (
         reach.groupBy("cohort_week")

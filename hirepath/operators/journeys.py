@@ -38,9 +38,11 @@ def candidate_journey(events: DataFrame) -> DataFrame:
     list of a candidate is assembled by a mergeable aggregate, so partial lists are built
     map-side; a candidate's list is one value and so is as long as that candidate's history.
     """
-    rows = distinct_events(events, "candidate_id", "stage_name", "entered_stage_at")
+    rows = distinct_events(events, "candidate_id", "stage_name", "entered_stage_at").withColumn(
+        "entered", parse_time(F.col("entered_stage_at"))
+    )
     item = F.struct(entry_order_key().alias("key"), F.col("stage_name").alias("stage"))
-    entered = parse_time(F.col("entered_stage_at"))
+    entered = F.col("entered")
     return rows.groupBy("candidate_id").agg(
         F.transform(F.sort_array(F.collect_list(item)), lambda x: x["stage"]).alias("stages"),
         F.count(F.lit(1)).alias("n_events"),
@@ -51,9 +53,10 @@ def candidate_journey(events: DataFrame) -> DataFrame:
 
 def time_to_hire(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Days from a candidate's first dated Sourced entry to their first dated Hired entry."""
-    entered = parse_time(F.col("entered_stage_at"))
+    entered = F.col("entered")
     stage = F.col("stage_name")
-    firsts = events.groupBy("candidate_id").agg(
+    parsed = events.withColumn("entered", parse_time(F.col("entered_stage_at")))
+    firsts = parsed.groupBy("candidate_id").agg(
         F.min(F.when(stage == spec.sourced_label, entered)).alias("sourced_at"),
         F.min(F.when(stage == spec.hired_label, entered)).alias("hired_at"),
     )

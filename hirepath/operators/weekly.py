@@ -12,10 +12,10 @@ from hirepath.operators.ordering import order_small
 
 
 def _dated(events: DataFrame, spec: FunnelSpec) -> DataFrame:
-    day = F.to_date(parse_time(F.col("entered_stage_at")))
-    return events.filter(
-        is_present(F.col("entered_stage_at")) & (F.col("stage_name") != spec.invalid_marker)
-    ).withColumns({"entered_date": day, "year_week": year_week(day)})
+    # The week is derived from the date column, so the entry text is parsed once per row.
+    kept = events.filter(is_present(F.col("entered_stage_at")) & (F.col("stage_name") != spec.invalid_marker))
+    dated = kept.withColumn("entered_date", F.to_date(parse_time(F.col("entered_stage_at"))))
+    return dated.withColumn("year_week", year_week(F.col("entered_date")))
 
 
 def event_weeks(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:

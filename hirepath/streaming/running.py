@@ -65,13 +65,9 @@ def start_weekly_counts(
     A dated row reaching no step keeps a NULL step, so its week is listed with zero counts.
     """
     dated = events.filter(is_present(F.col("entered_stage_at")) & (F.col("stage_name") != spec.invalid_marker))
-    firsts = (
-        dated.select(
-            year_week(F.to_date(parse_time(F.col("entered_stage_at")))).alias("year_week"),
-            step_of(spec).alias("step"),
-            "candidate_id",
-        )
-        .dropDuplicates(["year_week", "step", "candidate_id"])
+    days = dated.select(F.to_date(parse_time(F.col("entered_stage_at"))).alias("day"), step_of(spec).alias("step"), "candidate_id")
+    firsts = days.select(year_week(F.col("day")).alias("year_week"), "step", "candidate_id").dropDuplicates(
+        ["year_week", "step", "candidate_id"]
     )
     return _start_counts(firsts.groupBy("year_week", "step").count(), path, checkpoint, available_now, processing_time)
 
