@@ -20,6 +20,7 @@ from hirepath.operators import (
     interviews,
     journeys,
     kpis,
+    openings,
     propensity,
     weekly,
 )
@@ -350,3 +351,7 @@ def scorecard_competency_summary(spark: SparkSession, d: str) -> DataFrame:
 
 def market_map_issues(spark: SparkSession, d: str) -> DataFrame:
     return hygiene.market_map_issues(read_table(spark, d, "talent_market_map"))
+
+
+def open_role_coverage(spark: SparkSession, d: str) -> DataFrame:
+    return openings.open_role_coverage(_roles(spark, d), _candidates(spark, d), _events(spark, d))
