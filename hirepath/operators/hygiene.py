@@ -22,7 +22,7 @@ CHECK_ORDER = (
 )
 
 
-def _checks(row: DataFrame, names) -> DataFrame:
+def _check_rows(row: DataFrame, names) -> DataFrame:
     """Turn one row of named counts into (check_name, n) rows in the given order."""
     stack = ", ".join(f"'{name}', {i}, `{name}`" for i, name in enumerate(names))
     return row.select(F.expr(f"stack({len(names)}, {stack}) as (check_name, ord, n)")).select(
@@ -120,37 +120,37 @@ def _rollup_counts(rollup: DataFrame) -> DataFrame:
 
 def missing_owner(candidates: DataFrame) -> DataFrame:
     """Candidates whose owner is NULL or only spaces."""
-    return _checks(_missing_counts(candidates), ["missing_owner"]).drop("ord")
+    return _check_rows(_missing_counts(candidates), ["missing_owner"]).drop("ord")
 
 
 def missing_target_role(candidates: DataFrame) -> DataFrame:
     """Candidates whose target role is NULL or only spaces."""
-    return _checks(_missing_counts(candidates), ["missing_target_role"]).drop("ord")
+    return _check_rows(_missing_counts(candidates), ["missing_target_role"]).drop("ord")
 
 
 def missing_current_stage(candidates: DataFrame) -> DataFrame:
     """Candidates whose current stage is NULL or only spaces."""
-    return _checks(_missing_counts(candidates), ["missing_current_stage"]).drop("ord")
+    return _check_rows(_missing_counts(candidates), ["missing_current_stage"]).drop("ord")
 
 
 def duplicate_candidates(candidates: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Groups of candidate rows sharing raw (name, company, role) with more than one row."""
-    return _checks(_duplicate_count(candidates, spec), ["duplicate_candidates"]).drop("ord")
+    return _check_rows(_duplicate_count(candidates, spec), ["duplicate_candidates"]).drop("ord")
 
 
 def invalid_stage_labels(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Distinct events whose label, as stored, is none of the nine valid labels."""
-    return _checks(_event_row_counts(events, spec), ["invalid_stage_labels"]).drop("ord")
+    return _check_rows(_event_row_counts(events, spec), ["invalid_stage_labels"]).drop("ord")
 
 
 def stage_date_issues_exited_le_entered(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Distinct non-terminal events with both times parsing and exit at or before entry."""
-    return _checks(_event_row_counts(events, spec), ["stage_date_issues_exited_le_entered"]).drop("ord")
+    return _check_rows(_event_row_counts(events, spec), ["stage_date_issues_exited_le_entered"]).drop("ord")
 
 
 def hired_without_offer(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Candidates with a Hired stay and no Offer stay, in any order."""
-    return _checks(_rollup_counts(candidate_rollup(events, None, spec)), ["hired_without_offer"]).drop("ord")
+    return _check_rows(_rollup_counts(candidate_rollup(events, None, spec)), ["hired_without_offer"]).drop("ord")
 
 
 def panel_without_scorecard(events: DataFrame, scorecards: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -158,7 +158,7 @@ def panel_without_scorecard(events: DataFrame, scorecards: DataFrame, spec: Funn
     panel = events.filter(F.col("stage_name") == spec.panel_label).select("candidate_id").distinct()
     missing = panel.join(scorecards.select("candidate_id").distinct(), "candidate_id", "left_anti")
     return missing.agg(F.count(F.lit(1)).alias("panel_without_scorecard")).transform(
-        lambda row: _checks(row, ["panel_without_scorecard"]).drop("ord")
+        lambda row: _check_rows(row, ["panel_without_scorecard"]).drop("ord")
     )
 
 
@@ -171,9 +171,9 @@ def data_hygiene_report(
     and the two candidate-level checks one per-candidate rollup joined to the scored candidates.
     """
     parts = [
-        _checks(_candidate_counts(candidates, spec), CHECK_ORDER[:4]),
-        _checks(_event_row_counts(events, spec), CHECK_ORDER[4:6]),
-        _checks(_rollup_counts(candidate_rollup(events, scorecards, spec)), CHECK_ORDER[6:8]),
+        _check_rows(_candidate_counts(candidates, spec), CHECK_ORDER[:4]),
+        _check_rows(_event_row_counts(events, spec), CHECK_ORDER[4:6]),
+        _check_rows(_rollup_counts(candidate_rollup(events, scorecards, spec)), CHECK_ORDER[6:8]),
     ]
     report = parts[0]
     for part in parts[1:]:
@@ -218,4 +218,4 @@ def market_map_issues(market: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(is_missing(F.col("role_family")), F.col("rows"))), F.lit(0)).alias("missing_role_family"),
         F.coalesce(F.sum(F.when(is_missing(F.col("location")), F.col("rows"))), F.lit(0)).alias("missing_location"),
     )
-    return order_small(_checks(row, MARKET_CHECKS), "ord").drop("ord")
+    return order_small(_check_rows(row, MARKET_CHECKS), "ord").drop("ord")
