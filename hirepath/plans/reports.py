@@ -28,6 +28,16 @@ def count_csv_rows(spark: SparkSession, path: str) -> int:
     )
 
 
+def write_report(df: DataFrame, path: str, small: bool = False) -> None:
+    """Write one report as a headed CSV dataset at ``path``, replacing the previous copy.
+
+    NULL is written as an empty field and '' as a quoted empty string; text is never trimmed.
+    ``small`` reports (bounded aggregates) go to a single file; row-level reports keep their
+    partitions.
+    """
+    write_csv(df, path, single_file=small)
+
+
 def report_plans(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame, bool]]:
     """(name, plan, small) of the six reports in export order; ``small`` reports fit one file."""
     events, candidates = tables["stage_events"], tables["candidates"]
@@ -76,7 +86,7 @@ def export_reports(
             path = os.path.join(out_dir, name)
             try:
                 cached = future.result()
-                write_csv(cached, path, single_file=small)
+                write_report(cached, path, small)
             except Exception:
                 log.exception("report %s failed; later reports are not written", name)
                 failed = True
@@ -107,10 +117,10 @@ def export_clean(spark: SparkSession, candidates: DataFrame, events: DataFrame,
     rows = []
     for name, df in datasets:
         path = os.path.join(out_dir, name)
-        write_csv(df, path)
+        write_report(df, path)
         rows.append((name, count_csv_rows(spark, path)))
     report = cleaning.cleaning_report(candidates, events)
-    write_csv(report, os.path.join(out_dir, "cleaning_report"), single_file=True)
+    write_report(report, os.path.join(out_dir, "cleaning_report"), small=True)
     for r in spark.read.option("header", True).csv(os.path.join(out_dir, "cleaning_report")).collect():
         log.info("cleaning %s: %s", r["metric"], r["n"])
     return spark.createDataFrame(rows, DATASET_SCHEMA)
