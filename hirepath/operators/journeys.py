@@ -70,6 +70,7 @@ def _absorption(active: list[str], hired: str):
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = {s: None for s in active}
+        pdf = pdf[pdf["from_stage"].notna()]
         if not pdf.empty:
             totals = pdf.groupby("from_stage")["n_transitions"].sum()
             moving = [s for s in active if totals.get(s, 0) > 0]
@@ -118,7 +119,14 @@ def stage_to_hire_probability(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC
 
 def _solve_chain(moves: DataFrame, spec: FunnelSpec) -> DataFrame:
     solve = _absorption(list(spec.active_stages), spec.hired_label)
-    matrix = moves.select("from_stage", "to_stage", "n_transitions").withColumn("chain", F.lit(0))
+    # One placeholder row, which the solver ignores, keeps the group present on an empty log so
+    # that every active stage still gets its row.
+    placeholder = moves.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("from_stage"),
+        F.lit(None).cast("string").alias("to_stage"),
+        F.lit(0).cast("long").alias("n_transitions"),
+    )
+    matrix = moves.select("from_stage", "to_stage", "n_transitions").unionByName(placeholder).withColumn("chain", F.lit(0))
     return matrix.groupBy("chain").applyInPandas(
         lambda pdf: solve(pdf.drop(columns=["chain"])), "stage_name string, hire_probability double"
     )

@@ -97,5 +97,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 def hire_propensity_model(events: DataFrame, candidates: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Train on finished cases and return (candidate_id, hire_probability) for open cases."""
     features = case_features(events, candidates, spec)
+    if features.filter(F.col("finished")).isEmpty():
+        return features.sparkSession.createDataFrame([], "candidate_id long, hire_probability double")
     model = fit_hire_model(features)
     return score(model, features.filter(~F.col("finished")))
