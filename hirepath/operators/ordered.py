@@ -2,37 +2,71 @@
 
 A window partitioned by the group key sends every row of a group to one task, which fails when
 one key holds a large share of the data. Here the rows are range-partitioned on
-(group, order...) instead: Spark samples the keys and cuts the sorted sequence into partitions of
-similar size, splitting a hot group over many tasks. Each task pairs neighbouring rows of its
-sorted slice; the pair that straddles two slices is recovered from the first and last row of
-each slice, a table of two rows per partition.
+(group, order...) instead: Spark samples the keys and cuts the sorted sequence into slices of
+similar size, splitting a hot group over many tasks. One pass over the sorted slices pairs
+neighbouring rows and also reports each slice's first and last row; the pair that straddles two
+slices is recovered from those edge rows, a table of two rows per slice.
+
+The pass is written once as a table in the job's shared run folder and both kinds of rows are
+read from it. Range bounds come from sampling, so two separate shuffles of the same input may
+cut different slices; reading one stored pass keeps the edge rows consistent with the pairs, and
+also cuts the lineage so a lost executor does not recompute the range shuffle.
 """
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirepath.session import new_run_folder
+
+# Kinds of rows in the stored pass.
+PAIR, FIRST, LAST = 0, 1, 2
+
 
-def _pairs_in_slice(group: str, value: str):
+def _pairs_and_edges(group: str, value: str):
+    # Captures plain values only, so the function ships to Python workers on its own.
     def run(batches):
+        slice_id = TaskContext.get().partitionId()
+        first = None
         last_group, last_value = None, None
         for pdf in batches:
             if pdf.empty:
                 continue
             groups = pdf[group].to_numpy()
             values = pdf[value].to_numpy(dtype=object)
+            if first is None:
+                first = (groups[0], values[0])
             if last_group is not None:
                 groups = np.concatenate([np.array([last_group], dtype=groups.dtype), groups])
                 values = np.concatenate([np.array([last_value], dtype=object), values])
             same = groups[:-1] == groups[1:]
             yield pd.DataFrame(
-                {group: groups[:-1][same], "from_value": values[:-1][same], "to_value": values[1:][same]}
+                {
+                    "kind": PAIR,
+                    "slice": slice_id,
+                    group: groups[:-1][same],
+                    "from_value": values[:-1][same],
+                    "to_value": values[1:][same],
+                }
             )
             last_group, last_value = groups[-1], values[-1]
+        if first is not None:
+            yield pd.DataFrame(
+                {
+                    "kind": [FIRST, LAST],
+                    "slice": [slice_id, slice_id],
+                    group: [first[0], last_group],
+                    "from_value": [None, last_value],
+                    "to_value": [first[1], None],
+                }
+            )
 
     return run
 
@@ -44,36 +78,39 @@ def consecutive_pairs(
 
     Rows are ordered by ``order`` within a group; the order columns must make every row's
     position unique. ``group`` must be a non-null long column and ``value`` a string column.
+    The sorted pass is stored under the session's shared run folder before it is used.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *order]
-    # An explicit partition count keeps adaptive execution from merging slices, so both uses of
-    # the shuffle below see the same slices.
-    ranged = df.select(*keys, value).repartitionByRange(n, *keys)
-    out_schema = T.StructType(
+    # An explicit partition count keeps adaptive execution from merging slices.
+    ranged = df.select(*keys, value).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    schema = T.StructType(
         [
+            T.StructField("kind", T.IntegerType()),
+            T.StructField("slice", T.IntegerType()),
             T.StructField(group, T.LongType()),
             T.StructField("from_value", T.StringType()),
             T.StructField("to_value", T.StringType()),
         ]
     )
-    inside = ranged.sortWithinPartitions(*keys).select(group, value).mapInPandas(_pairs_in_slice(group, value), out_schema)
-    # The first and last row of a slice need no sort: they are the slice's least and greatest
-    # keys, taken from the same shuffle output.
-    row = F.struct(*keys, value)
-    edges = ranged.groupBy(F.spark_partition_id().alias("slice")).agg(
-        F.min(row).alias("first"), F.max(row).alias("last")
-    )
-    previous = F.lag("last").over(Window.orderBy("slice"))
-    across = (
-        edges.select("first", previous.alias("prev"))
-        .filter(F.col(f"prev.{group}") == F.col(f"first.{group}"))
-        .select(
-            F.col(f"first.{group}").alias(group),
-            F.col(f"prev.{value}").alias("from_value"),
-            F.col(f"first.{value}").alias("to_value"),
-        )
+    path = os.path.join(new_run_folder(spark, "consecutive-pairs"), "pass")
+    ranged.select(group, value).mapInPandas(_pairs_and_edges(group, value), schema).write.parquet(path)
+    stored = spark.read.parquet(path)
+    inside = stored.filter(F.col("kind") == PAIR).select(group, "from_value", "to_value")
+    # Within the edge rows ordered by (slice, kind), a slice's first row follows the last row of
+    # the previous non-empty slice.
+    edges = stored.filter(F.col("kind") != PAIR)
+    previous = Window.orderBy("slice", "kind")
+    linked = edges.select(
+        "kind",
+        group,
+        "to_value",
+        F.lag(group).over(previous).alias("prev_group"),
+        F.lag("kind").over(previous).alias("prev_kind"),
+        F.lag("from_value").over(previous).alias("prev_value"),
     )
+    across = linked.filter(
+        (F.col("kind") == FIRST) & (F.col("prev_kind") == LAST) & (F.col("prev_group") == F.col(group))
+    ).select(group, F.col("prev_value").alias("from_value"), "to_value")
     return inside.unionByName(across)
-
