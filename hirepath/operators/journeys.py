@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirepath.functions import parse_time, seconds_to_days
 from hirepath.operators.events import distinct_events, entry_order_key
-from hirepath.operators.ordered import consecutive_pairs
+from hirepath.operators.ordered import consecutive_pairs, ordered_positions
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 
 
@@ -144,3 +144,24 @@ def panel_scorecard_coverage(events: DataFrame, scorecards: DataFrame, spec: Fun
     )
     counts = ["n_scorecards", "n_interviewers", "n_competencies", "n_scores"]
     return panel.join(coverage, "candidate_id", "left").fillna(0, counts).select("candidate_id", *counts)
+
+
+def candidate_journey_steps(events: DataFrame) -> DataFrame:
+    """Each candidate's history as rows: (candidate_id, position, event_id, stage_name, entered_at).
+
+    The order of ``candidate_journey`` (entry time, then event_id, unknown entries last), but one
+    row per stay, so a candidate with a very long history is spread over many tasks instead of
+    forming a single value.
+    """
+    rows = distinct_events(events, "candidate_id", "stage_name", "entered_stage_at").withColumn(
+        "entered_at", parse_time(F.col("entered_stage_at"))
+    )
+    keyed = rows.select(
+        "candidate_id",
+        F.col("entered_at").isNull().cast("int").alias("unknown"),
+        "entered_at",
+        "event_id",
+        "stage_name",
+    )
+    placed = ordered_positions(keyed, "candidate_id", ["unknown", "entered_at", "event_id"])
+    return placed.select("candidate_id", F.col("position").cast("long").alias("position"), "event_id", "stage_name", "entered_at")

@@ -114,3 +114,86 @@ def consecutive_pairs(
         (F.col("kind") == FIRST) & (F.col("prev_kind") == LAST) & (F.col("prev_group") == F.col(group))
     ).select(group, F.col("prev_value").alias("from_value"), "to_value")
     return inside.unionByName(across)
+
+
+def _positions_and_edges(group: str, columns: list[str]):
+    # Captures plain values only, so the function ships to Python workers on its own.
+    def run(batches):
+        slice_id = TaskContext.get().partitionId()
+        first_group, last_group, count = None, None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            groups = pdf[group].to_numpy()
+            starts = np.empty(len(groups), dtype=bool)
+            starts[0] = last_group is None or groups[0] != last_group
+            starts[1:] = groups[1:] != groups[:-1]
+            index = np.arange(len(groups))
+            run_start = np.maximum.accumulate(np.where(starts, index, 0))
+            local = index - run_start + 1
+            if not starts[0]:
+                local[run_start == 0] += count
+            if first_group is None:
+                first_group = groups[0]
+            out = pdf[columns].copy()
+            out["kind"] = 0
+            out["slice"] = slice_id
+            out["local_position"] = local
+            out["first_group"] = None
+            yield out
+            last_group, count = groups[-1], int(local[-1])
+        if first_group is not None:
+            edge = {c: [None] for c in columns}
+            edge[group] = [last_group]
+            edge.update({"kind": [1], "slice": [slice_id], "local_position": [count], "first_group": [first_group]})
+            yield pd.DataFrame(edge)
+
+    return run
+
+
+def ordered_positions(df: DataFrame, group: str, order: list[str], num_partitions: int | None = None) -> DataFrame:
+    """``df`` with ``position``: the 1-based rank of each row within its group in ``order``.
+
+    The rows are range-partitioned and sorted as in ``consecutive_pairs``; one stored pass
+    numbers them within each slice and reports, per slice, its first group, its last group and
+    that group's row count. A group that continues from earlier slices adds the counts of those
+    slices, found by windows over the edge table of one row per slice.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [group, *order]
+    columns = df.columns
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Edge rows leave the data columns empty, so every column of the pass is nullable.
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]
+        + [
+            T.StructField("kind", T.IntegerType()),
+            T.StructField("slice", T.IntegerType()),
+            T.StructField("local_position", T.LongType()),
+            T.StructField("first_group", df.schema[group].dataType),
+        ]
+    )
+    path = os.path.join(new_run_folder(spark, "ordered-positions"), "pass")
+    ranged.mapInPandas(_positions_and_edges(group, columns), schema).write.parquet(path)
+    stored = spark.read.parquet(path)
+    edges = stored.filter(F.col("kind") == 1).select(
+        "slice", F.col(group).alias("last_group"), F.col("local_position").alias("last_count"), "first_group"
+    )
+    running = F.sum("last_count").over(
+        Window.partitionBy("last_group").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    with_runs = edges.withColumn("run_total", running)
+    by_slice = Window.orderBy("slice")
+    offsets = with_runs.select(
+        "slice",
+        "first_group",
+        F.when(F.lag("last_group").over(by_slice) == F.col("first_group"), F.lag("run_total").over(by_slice))
+        .otherwise(F.lit(0))
+        .alias("offset"),
+    )
+    rows = stored.filter(F.col("kind") == 0)
+    placed = rows.join(
+        offsets.withColumnRenamed("first_group", group), ["slice", group], "left"
+    ).withColumn("position", F.col("local_position") + F.coalesce(F.col("offset"), F.lit(0)))
+    return placed.select(*columns, "position")

@@ -355,3 +355,7 @@ def market_map_issues(spark: SparkSession, d: str) -> DataFrame:
 
 def open_role_coverage(spark: SparkSession, d: str) -> DataFrame:
     return openings.open_role_coverage(_roles(spark, d), _candidates(spark, d), _events(spark, d))
+
+
+def candidate_journey_steps(spark: SparkSession, d: str) -> DataFrame:
+    return journeys.candidate_journey_steps(_events(spark, d))

@@ -183,3 +183,16 @@ def test_export_stops_at_the_first_failing_report(spark, tmp_path):
     written = reports.export_reports(spark, tables, str(tmp_path / "reports"))
     assert [r.report for r in written.collect()] == ["stage_metrics", "stage_aging_report", "data_hygiene_report"]
     assert not (tmp_path / "reports" / "role_funnel_metrics").exists()
+
+
+def test_ordered_positions_match_pandas_with_a_hot_group(spark):
+    from hirepath.operators.ordered import ordered_positions
+
+    rng = random.Random(11)
+    rows = [(1 if i % 2 == 0 else rng.randint(2, 300), rng.randint(0, 40), i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g long, t long, id long")
+    got = sorted((r.g, r.t, r.id, r.position) for r in ordered_positions(df, "g", ["t", "id"], num_partitions=11).collect())
+    pdf = pd.DataFrame(rows, columns=["g", "t", "id"]).sort_values(["g", "t", "id"])
+    pdf["position"] = pdf.groupby("g").cumcount() + 1
+    want = sorted(map(tuple, pdf[["g", "t", "id", "position"]].to_numpy().tolist()))
+    assert got == want
