@@ -193,7 +193,9 @@ def ordered_positions(df: DataFrame, group: str, order: list[str], num_partition
         .alias("offset"),
     )
     rows = stored.filter(F.col("kind") == 0)
+    # The offsets have exactly one row per slice, a size fixed by the partition count, so they
+    # are broadcast and the rows are not shuffled again.
     placed = rows.join(
-        offsets.withColumnRenamed("first_group", group), ["slice", group], "left"
+        F.broadcast(offsets.withColumnRenamed("first_group", group)), ["slice", group], "left"
     ).withColumn("position", F.col("local_position") + F.coalesce(F.col("offset"), F.lit(0)))
     return placed.select(*columns, "position")
