@@ -58,10 +58,10 @@ def _aging_columns() -> list[F.Column]:
     ]
 
 
-def stage_metrics(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+def stage_metrics(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, log_is_distinct: bool = False) -> DataFrame:
     """Per label as stored: stays (untimed ones included) and mean, min and max days, 2 decimals."""
     return (
-        finished_stays(events, spec)
+        finished_stays(events, spec, log_is_distinct=log_is_distinct)
         .groupBy("stage_name")
         .agg(*_aging_aggregates())
         .select("stage_name", *_aging_columns())
@@ -69,18 +69,20 @@ def stage_metrics(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFra
     )
 
 
-def stale_stays(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, extra: tuple[str, ...] = ()) -> DataFrame:
+def stale_stays(
+    events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, extra: tuple[str, ...] = (), log_is_distinct: bool = False
+) -> DataFrame:
     """Distinct finished stays longer than the stale threshold, tested on exact seconds.
 
     The threshold is applied to the raw rows, so only stale rows are de-duplicated.
     """
-    return finished_stays(events, spec, extra, only=stale_condition(spec))
+    return finished_stays(events, spec, extra, only=stale_condition(spec), log_is_distinct=log_is_distinct)
 
 
-def stage_aging_report(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+def stage_aging_report(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, log_is_distinct: bool = False) -> DataFrame:
     """Every finished stay longer than seven days, longest first within each stage."""
     return (
-        stale_stays(events, spec)
+        stale_stays(events, spec, log_is_distinct=log_is_distinct)
         .orderBy("stage_name", F.col("seconds").desc(), "candidate_id", "event_id")
         .select(
             "candidate_id",

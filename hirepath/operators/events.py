@@ -78,13 +78,15 @@ def finished_stays(
     spec: FunnelSpec = DEFAULT_SPEC,
     extra: tuple[str, ...] = (),
     only: F.Column | None = None,
+    log_is_distinct: bool = False,
 ) -> DataFrame:
     """Distinct finished, non-terminal stays with their length in whole seconds.
 
     A stay is kept when both times hold text and its label is neither terminal nor the marker
     label, compared as stored. ``seconds`` is NULL when either time does not parse. ``only``
     narrows the raw rows further before they are de-duplicated, so that only the rows a report
-    needs are shuffled.
+    needs are shuffled. ``log_is_distinct`` states that the log holds no repeated rows (as a
+    loaded table does), which skips the de-duplicating shuffle.
     """
     keep = (
         is_present(F.col("entered_stage_at"))
@@ -94,6 +96,7 @@ def finished_stays(
     if only is not None:
         keep = keep & only
     cols = ("candidate_id", "stage_name", "entered_stage_at", "exited_stage_at", *extra)
-    rows = distinct_events(events.filter(keep), *cols)
+    kept = events.filter(keep)
+    rows = kept.select("event_id", *cols) if log_is_distinct else distinct_events(kept, *cols)
     seconds = (parse_time(F.col("exited_stage_at")) - parse_time(F.col("entered_stage_at"))).cast("long")
     return rows.withColumn("seconds", seconds)

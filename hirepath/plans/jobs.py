@@ -305,7 +305,8 @@ def export_reports(spark: SparkSession, d: str) -> DataFrame:
     warehouse = os.path.join(run, "warehouse")
     loading.load_tables(spark, loading.read_inputs(spark, d), warehouse, strict=False)
     tables = {name: loading.read_loaded(spark, warehouse, name) for name in TABLE_NAMES}
-    return reports.export_reports(spark, tables, os.path.join(run, "reports"))
+    # A load stores each event once, so the reports need not de-duplicate the log again.
+    return reports.export_reports(spark, tables, os.path.join(run, "reports"), log_is_distinct=True)
 
 
 def export_clean(spark: SparkSession, d: str) -> DataFrame:

@@ -38,12 +38,16 @@ def write_report(df: DataFrame, path: str, small: bool = False) -> None:
     write_csv(df, path, single_file=small)
 
 
-def report_plans(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame, bool]]:
-    """(name, plan, small) of the six reports in export order; ``small`` reports fit one file."""
+def report_plans(tables: dict[str, DataFrame], log_is_distinct: bool = False) -> list[tuple[str, DataFrame, bool]]:
+    """(name, plan, small) of the six reports in export order; ``small`` reports fit one file.
+
+    ``log_is_distinct`` states that the event log holds no repeated rows, as a loaded table does,
+    so the aging reports skip their de-duplicating shuffle.
+    """
     events, candidates = tables["stage_events"], tables["candidates"]
     return [
-        ("stage_metrics", aging.stage_metrics(events), True),
-        ("stage_aging_report", aging.stage_aging_report(events), False),
+        ("stage_metrics", aging.stage_metrics(events, log_is_distinct=log_is_distinct), True),
+        ("stage_aging_report", aging.stage_aging_report(events, log_is_distinct=log_is_distinct), False),
         ("data_hygiene_report", hygiene.data_hygiene_report(candidates, events, tables["scorecards"]), True),
         ("kpi_summary", kpis.kpi_summary(tables["job_roles"], candidates, events, tables["scorecards"]), True),
         ("role_funnel_metrics", funnel.role_funnel_metrics(events, candidates), True),
@@ -57,6 +61,7 @@ def export_reports(
     out_dir: str,
     raise_on_failure: bool = False,
     parallel: int = 6,
+    log_is_distinct: bool = False,
 ) -> DataFrame:
     """Write the six reports as headed CSV datasets under ``out_dir``, in order.
 
@@ -66,7 +71,7 @@ def export_reports(
     reports after it are not written. Returns (report, n_rows) for every report written, counted
     from the stored copy.
     """
-    plans = report_plans(tables)
+    plans = report_plans(tables, log_is_distinct)
     group = f"export-reports-{uuid.uuid4().hex[:8]}"
 
     def materialize(name: str, plan: DataFrame) -> DataFrame:

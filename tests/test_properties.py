@@ -196,3 +196,12 @@ def test_ordered_positions_match_pandas_with_a_hot_group(spark):
     pdf["position"] = pdf.groupby("g").cumcount() + 1
     want = sorted(map(tuple, pdf[["g", "t", "id", "position"]].to_numpy().tolist()))
     assert got == want
+
+
+def test_reports_over_a_distinct_log_need_no_de_duplication(spark):
+    events = read_table(spark, data_dir("odd"), "stage_events")
+    loaded = events.distinct()
+    for name in ("stage_metrics", "stage_aging_report"):
+        plain = getattr(aging, name)(events).collect()
+        hinted = getattr(aging, name)(loaded, log_is_distinct=True).collect()
+        assert same_rows(hinted, plain), first_difference(hinted, plain)
