@@ -85,3 +85,9 @@ def test_ordered_pairs_use_a_fixed_range_partitioning(spark):
     ranged = df.select("g", "t", "v").repartitionByRange(3, "g", "t").sortWithinPartitions("g", "t")
     text = ranged._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning(g" in text and "REPARTITION_BY_NUM" in text
+
+
+def test_history_positions_read_the_stored_pass_and_broadcast_the_offsets(spark):
+    text = plan(spark, "candidate_journey_steps")
+    assert not any(node in text for node in PYTHON_NODES)
+    assert "BroadcastExchange" in text
