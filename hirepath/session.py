@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,17 +35,18 @@ def build_session(master: str | None = None, app_name: str = "hirepath", conf: d
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder shared by the cluster where jobs keep what they write.
+    """The folder shared by the cluster where jobs keep what they write, with its scheme.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``) when one is set, else the
-    SQL warehouse folder.
+    It is the session's checkpoint folder (``spark.checkpoint.dir``). Only a session that runs
+    in one process may do without one and then uses the SQL warehouse folder: on a cluster that
+    default is a local folder of each machine, where parts of a table would be lost.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:") :]
-    return root
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
