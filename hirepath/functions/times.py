@@ -44,4 +44,4 @@ def year_week(day: Column) -> Column:
     2026-01-01 (a Thursday) is 2026-00 and 2025-12-31 is 2025-52.
     """
     week = F.floor((F.dayofyear(day) + 6 - F.weekday(day)) / 7).cast("int")
-    return F.concat(F.year(day).cast("string"), F.lit("-"), F.lpad(week.cast("string"), 2, "0"))
+    return F.concat(F.lpad(F.year(day).cast("string"), 4, "0"), F.lit("-"), F.lpad(week.cast("string"), 2, "0"))

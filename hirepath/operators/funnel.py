@@ -73,7 +73,7 @@ def funnel_by(
         reach.groupBy(column)
         .agg(*_step_sums(spec, steps))
         .select(F.col(column), *funnel_columns(spec, exits=False))
-        .transform(lambda df: order_small(df, F.col("n_sourced").desc(), F.col(column).asc_nulls_first()))
+        .orderBy(F.col("n_sourced").desc(), F.col(column).asc_nulls_first())
     )
 
 
@@ -95,11 +95,11 @@ def source_channel_funnel(events: DataFrame, candidates: DataFrame, spec: Funnel
 def clean_funnel_metrics(events: DataFrame, candidates: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """The overall funnel over cleaned events of known candidates.
 
-    Labels count after stripping surrounding white space; quarantined labels reach no step
-    anyway, so the flags are taken on the stripped label and the per-candidate rows are then
-    restricted to existing candidates.
+    Labels count after stripping surrounding white space, and quarantined events not at all: with
+    no valid event of a known candidate every column is NULL.
     """
-    reach = stage_reach(events, spec, stage=strip_text(F.col("stage_name")))
+    label = strip_text(F.col("stage_name"))
+    reach = stage_reach(events.filter(label.isin(*spec.valid_labels)), spec, stage=label)
     known = reach.join(candidates.select("candidate_id"), "candidate_id", "left_semi")
     return known.agg(*_step_sums(spec)).select(*funnel_columns(spec))
 

@@ -86,10 +86,11 @@ def _event_row_counts(events: DataFrame, spec: FunnelSpec) -> DataFrame:
         & ~F.col("stage_name").isin(*spec.terminal_stages)
         & (exited <= entered)
     )
-    return events.agg(
-        distinct_event_count(~F.col("stage_name").isin(*spec.valid_labels)).alias("invalid_stage_labels"),
-        distinct_event_count(date_issue).alias("stage_date_issues_exited_le_entered"),
-    )
+    # Rows that meet either check are few; copies of an event collapse before both are counted.
+    checks = {"invalid_stage_labels": ~F.col("stage_name").isin(*spec.valid_labels), "stage_date_issues_exited_le_entered": date_issue}
+    flagged = events.select("event_id", *[F.coalesce(check, F.lit(False)).alias(name) for name, check in checks.items()])
+    found = flagged.filter(" or ".join(checks)).groupBy("event_id").agg(*[F.max(name).alias(name) for name in checks])
+    return found.agg(*[F.count_if(name).alias(name) for name in checks])
 
 
 def candidate_rollup(events: DataFrame, scorecards: DataFrame | None, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -100,8 +101,14 @@ def candidate_rollup(events: DataFrame, scorecards: DataFrame | None, spec: Funn
     """
     flags = events.groupBy("candidate_id").agg(
         *[
-            F.max(F.col("stage_name") == label).alias(f"has_{label.lower()}")
-            for label in ("Offer", "Hired", "Rejected", "Withdrawn", "Panel")
+            F.max(F.col("stage_name").isin(*labels)).alias(f"has_{name}")
+            for name, labels in {
+                "offer": (spec.offer_label,),
+                "hired": (spec.hired_label,),
+                "rejected": spec.step_labels("rejected"),
+                "withdrawn": spec.step_labels("withdrawn"),
+                "panel": (spec.panel_label,),
+            }.items()
         ],
         F.max(F.coalesce(stale_condition(spec), F.lit(False))).alias("has_stale"),
     )

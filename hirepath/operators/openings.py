@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hirepath.functions import strip_text
 from hirepath.operators.events import latest_stage
-from hirepath.operators.ordering import order_small
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 
 COVERAGE_STEPS = ("sourced", "contacted", "screen", "interview", "offer", "hired")
@@ -42,4 +41,4 @@ def open_role_coverage(roles: DataFrame, candidates: DataFrame, events: DataFram
     )
     counts = ["n_candidates", *[f"at_{s}" for s in COVERAGE_STEPS], "no_stays"]
     joined = openings.join(per_role, "role_name", "left").fillna(0, counts)
-    return order_small(joined.select("role_name", "openings", "open_openings", "open_headcount", *counts), "role_name")
+    return joined.select("role_name", "openings", "open_openings", "open_headcount", *counts).orderBy("role_name")

@@ -25,7 +25,7 @@ from hirepath.operators import (
     weekly,
 )
 from hirepath.plans import loading, reports
-from hirepath.session import new_run_folder
+from hirepath.session import new_run_folder, output_folder
 from hirepath.sources import validation
 from hirepath.sources.csv import read_report_csv, write_csv
 from hirepath.sources.schemas import TABLE_NAMES
@@ -73,8 +73,8 @@ def stale_stays_by_owner(spark: SparkSession, d: str) -> DataFrame:
     return aging.stale_stays_by_owner(_events(spark, d))
 
 
-def open_stale_stays(spark: SparkSession, d: str) -> DataFrame:
-    return aging.open_stale_stays(_events(spark, d))
+def open_stale_stays(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
+    return aging.open_stale_stays(_events(spark, d), **({"as_of": as_of} if as_of else {}))
 
 
 def approx_stage_duration_quantiles(spark: SparkSession, d: str) -> DataFrame:
@@ -289,28 +289,38 @@ def constraint_violations(spark: SparkSession, d: str) -> DataFrame:
     return validation.constraint_violations(loading.read_inputs(spark, d))
 
 
-def load_tables(spark: SparkSession, d: str) -> DataFrame:
-    """A strict load into a new warehouse folder; inputs breaking a constraint load nothing."""
-    return loading.load_tables(spark, loading.read_inputs(spark, d), new_run_folder(spark, "load_tables"))
+def load_tables(
+    spark: SparkSession, d: str, warehouse: str | None = None, strict: bool = True, fmt: str = "parquet", raise_on_failure: bool = False
+) -> DataFrame:
+    """Load the tables of a folder of Parquet or CSV files; the stored tables replace the previous ones.
+
+    The warehouse is ``output_folder(spark, "warehouse")`` by default. Inputs breaking a constraint
+    load nothing when ``strict``; otherwise exact repeats of logged rows are stored once.
+    """
+    warehouse = warehouse or output_folder(spark, "warehouse")
+    return loading.load_tables(spark, loading.read_inputs(spark, d, fmt), warehouse, strict, raise_on_violation=raise_on_failure)
 
 
 def load_tables_lenient(spark: SparkSession, d: str) -> DataFrame:
-    """A non-strict load: exact repeats of logged rows are stored once, the rest unchanged."""
-    return loading.load_tables(spark, loading.read_inputs(spark, d), new_run_folder(spark, "load_tables"), strict=False)
+    """A load that is not strict."""
+    return load_tables(spark, d, strict=False)
+
 
+def export_reports(spark: SparkSession, d: str, output: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+    """Load the tables (non-strict), then write the six report datasets from the stored copies.
 
-def export_reports(spark: SparkSession, d: str) -> DataFrame:
-    """Load the tables (non-strict), then write the six report datasets from the stored copies."""
-    run = new_run_folder(spark, "export_reports")
-    warehouse = os.path.join(run, "warehouse")
+    They replace the previous ones in ``output``, by default ``output_folder(spark, "reports")``.
+    """
+    warehouse = os.path.join(new_run_folder(spark, "export_reports"), "warehouse")
     loading.load_tables(spark, loading.read_inputs(spark, d), warehouse, strict=False)
     tables = {name: loading.read_loaded(spark, warehouse, name) for name in TABLE_NAMES}
     # A load stores each event once, so the reports need not de-duplicate the log again.
-    return reports.export_reports(spark, tables, os.path.join(run, "reports"), log_is_distinct=True)
+    return reports.export_reports(spark, tables, output or output_folder(spark, "reports"), raise_on_failure, log_is_distinct=True)
 
 
-def export_clean(spark: SparkSession, d: str) -> DataFrame:
-    return reports.export_clean(spark, _candidates(spark, d), _events(spark, d), new_run_folder(spark, "export_clean"))
+def export_clean(spark: SparkSession, d: str, output: str | None = None) -> DataFrame:
+    """Write the cleaned tables to ``output``, by default ``output_folder(spark, "clean")``, replacing the previous ones."""
+    return reports.export_clean(spark, _candidates(spark, d), _events(spark, d), output or output_folder(spark, "clean"))
 
 
 # An example statement for ad hoc SQL over the input tables: hires per source channel.
@@ -337,8 +347,8 @@ def write_report_csv(spark: SparkSession, d: str) -> DataFrame:
     """Write role_funnel_metrics as CSV twice to one folder and read the folder back."""
     report = funnel.role_funnel_metrics(_events(spark, d), _candidates(spark, d))
     path = os.path.join(new_run_folder(spark, "write_report_csv"), "role_funnel_metrics")
-    write_csv(report, path, single_file=True)
-    write_csv(report, path, single_file=True)
+    write_csv(report, path)
+    write_csv(report, path)
     return read_report_csv(spark, path, report.schema)
 
 

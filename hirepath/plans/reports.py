@@ -50,7 +50,7 @@ def report_plans(tables: dict[str, DataFrame], log_is_distinct: bool = False) ->
         ("stage_aging_report", aging.stage_aging_report(events, log_is_distinct=log_is_distinct), False),
         ("data_hygiene_report", hygiene.data_hygiene_report(candidates, events, tables["scorecards"]), True),
         ("kpi_summary", kpis.kpi_summary(tables["job_roles"], candidates, events, tables["scorecards"]), True),
-        ("role_funnel_metrics", funnel.role_funnel_metrics(events, candidates), True),
+        ("role_funnel_metrics", funnel.role_funnel_metrics(events, candidates), False),
         ("weekly_metrics", weekly.weekly_metrics(events), True),
     ]
 

@@ -49,6 +49,11 @@ def shared_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
 
 
+def output_folder(spark: SparkSession, job: str) -> str:
+    """Where a job keeps its results unless told otherwise: ``<shared root>/hirepath/<job>``."""
+    return os.path.join(shared_root(spark), "hirepath", job)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder ``<shared root>/hirepath-runs/<job>-<random>`` for one run of a job."""
     return os.path.join(shared_root(spark), "hirepath-runs", f"{job}-{uuid.uuid4().hex[:12]}")

@@ -42,14 +42,8 @@ def _widens(found: T.DataType, wanted: T.DataType) -> bool:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table stored as Parquet in ``folder``, read with its fixed schema.
 
-    The schema is given to the reader, so no file footer is read while planning; a load that
-    must reject mistyped or missing columns uses ``read_checked`` instead.
+    A missing or mistyped column fails at once; it would otherwise read as NULL everywhere.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def read_checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table conformed to its fixed schema, failing on a missing or mistyped column."""
     return conform(spark.read.parquet(table_path(folder, name)), name)
 
 

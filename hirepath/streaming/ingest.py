@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirepath.operators.cleaning import invalid_stage_events
+from hirepath.sources.schemas import STAGE_EVENTS
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 
 
@@ -54,4 +56,5 @@ def start_event_ingest(
 
 def stored_events(spark: SparkSession, table: str) -> DataFrame:
     """The events table written by the ingest, without its batch column."""
-    return spark.read.parquet(table).drop("batch_id")
+    schema = T.StructType([*STAGE_EVENTS.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(table).drop("batch_id")
