@@ -4,7 +4,7 @@ A byte goes if a string of 100 bytes covers it that also starts earlier: in a do
 id, or earlier in the same one. All comparisons are made on the input, not on what is left of it.
 
 The corpus is cut by content, so that equal strings meet wherever they are. Of the hashes of all
-32-byte runs in a 100-byte string the smallest is the string's anchor; equal strings have equal
+24-byte runs in a 100-byte string the smallest is the string's anchor; equal strings have equal
 anchors. Consecutive strings with one anchor make a segment. Segments whose anchor occurs once in the
 corpus cannot repeat and go no further. The others are gathered by anchor in parts of bounded size,
 and each part is searched with a run-length index: its Burrows-Wheeler transform is compressed to
@@ -22,8 +22,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirepath.llm.stored import stored
+
 LENGTH = 100
-RUN_BITS = 5  # anchors are runs of 2 ** RUN_BITS bytes
+RUN = 24  # bytes of an anchor
 FREQUENT = 10_000  # anchors with more segments are gathered string by string instead
 STRETCH = 1 << 26  # bytes of one text looked at together
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -38,14 +40,16 @@ def segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.array([], "int64"), np.array([], "int64"), np.array([], "int64")
-    hashes, factor = data.astype("uint64") + np.uint64(1), int(_ODD)
-    for bit in range(RUN_BITS):
-        hashes = hashes[: -(1 << bit)] * np.uint64(factor) + hashes[1 << bit :]
+    single = data.astype("uint64") + np.uint64(1)
+    hashes, factor = {1: single}, int(_ODD)
+    for step in (1, 2, 4, 8):
+        hashes[2 * step] = hashes[step][:-step] * np.uint64(factor) + hashes[step][step:]
         factor = factor * factor % (1 << 64)
+    hashes = hashes[16][:-8] * _ODD + hashes[8][16:]
     hashes = (hashes ^ hashes >> np.uint64(32)) * _ODD
     # Hash above position: the minimum is the smallest hash, the leftmost of equal ones.
     low = hashes & ~np.uint64(2 * STRETCH - 1) | np.arange(len(hashes), dtype="uint64")
-    width, step = LENGTH - (1 << RUN_BITS) + 1, 1
+    width, step = LENGTH - RUN + 1, 1
     while 2 * step <= width:
         low = np.minimum(low[:-step], low[step:])
         step *= 2
@@ -142,7 +146,10 @@ def first_starts(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _repeated_segments(texts: DataFrame) -> DataFrame:
-    """By document, the segments whose anchor occurs more than once in the corpus."""
+    """By document, the segments whose anchor occurs more than once in the corpus.
+
+    A segment is 128 times its start plus its width, negative if its anchor is frequent.
+    """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -155,27 +162,36 @@ def _repeated_segments(texts: DataFrame) -> DataFrame:
             found, n = np.unique(np.concatenate([segments(text)[0] for text in batch["text"]] or [np.array([], "int64")]), return_counts=True)
             yield pd.DataFrame({"anchor": found, "n": n})
 
-    repeated = texts.mapInPandas(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
+    # Stored, so that the join below reads two plain shuffles and can split a frequent anchor.
+    repeated = stored(texts.mapInPandas(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1"), "repeated-anchors")
     all_rows = texts.mapInPandas(rows, "anchor long, doc_id long, place long")
-    kept = all_rows.join(repeated, "anchor").select("doc_id", F.struct("place", "anchor", (F.col("n") > FREQUENT).alias("frequent")).alias("segment"))
-    return kept.groupBy("doc_id").agg(F.collect_list("segment").alias("segments"))
+    kept = all_rows.join(repeated, "anchor").select("doc_id", F.when(F.col("n") > FREQUENT, -F.col("place")).otherwise(F.col("place")).alias("segment"))
+    return kept.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_list("segment").alias("__segments"))
 
 
-def _first_occurrences(texts: DataFrame, repeated: DataFrame) -> DataFrame:
-    """By document, the starts within repeated segments at which a string occurs for the first time."""
+def _first_occurrences(keyed: DataFrame, repeated: DataFrame, text_col: str) -> DataFrame:
+    """By document, the starts within repeated segments at which a string occurs for the first time.
+
+    All columns take part in the join although only two are read: the documents are then shuffled
+    exactly as for the final join, and Spark reuses that shuffle.
+    """
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["segments"], strict=True):
-                for segment in found:
-                    start, width = divmod(segment["place"], 128)
-                    if segment["frequent"]:
+            for doc_id, text, found in zip(batch["__id"], batch[text_col], batch["__segments"], strict=True):
+                text = (text or "").encode()
+                anchors = dict(zip(*(part.tolist() for part in segments(text)[1::-1]), strict=True))
+                for place in found.tolist():
+                    start, width = divmod(abs(place), 128)
+                    if place < 0:
                         for at in range(start, start + width):
                             string = text[at : at + LENGTH]
                             rows.append((xxhash.xxh64_intdigest(string) - (1 << 63), string, doc_id, at))
-                    else:
-                        rows.append((segment["anchor"], text[start : start + width + LENGTH - 1], doc_id, start))
+                    elif start in anchors:
+                        rows.append((anchors[start], text[start : start + width + LENGTH - 1], doc_id, start))
+            # Where rows share an id, places in one text may lie beyond the end of another.
+            rows = [row for row in rows if len(row[1]) >= LENGTH]
             found = pd.DataFrame(rows, columns=["anchor", "content", "doc_id", "start"])
             yield found.sort_values(["doc_id", "start"]).drop_duplicates(["anchor", "content"])
 
@@ -190,9 +206,9 @@ def _first_occurrences(texts: DataFrame, repeated: DataFrame) -> DataFrame:
         if held is not None and len(held):
             yield first_starts(held)
 
-    gathered = texts.join(repeated, "doc_id").mapInPandas(contents, "anchor long, content binary, doc_id long, start long")
+    gathered = keyed.join(repeated, "__id").mapInPandas(contents, "anchor long, content binary, doc_id long, start long")
     first = gathered.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(search, "doc_id long, start long, width long")
-    return first.groupBy("doc_id").agg(F.collect_list((F.col("start") * 128 + F.col("width"))).alias("firsts"))
+    return first.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_list(F.col("start") * 128 + F.col("width")).alias("__firsts"))
 
 
 def _ranges(places: np.ndarray, n: int) -> np.ndarray:
@@ -223,7 +239,7 @@ def _kept(texts: pd.Series, repeated: pd.Series, firsts: pd.Series) -> pd.DataFr
     for text, places, first in zip(texts, repeated, firsts, strict=True):
         spans = []
         if places is not None:
-            spans = removed_spans(len(text), np.asarray(places, "int64"), np.asarray([] if first is None else first, "int64")).tolist()
+            spans = removed_spans(len(text), np.abs(np.asarray(places, "int64")), np.asarray([] if first is None else first, "int64")).tolist()
         at = [0, *(x for span in spans for x in span), len(text)]
         out.append((b"".join(text[a:b] for a, b in zip(at[::2], at[1::2], strict=True)) if spans else text, [{"start": a, "end": b} for a, b in spans]))
     return pd.DataFrame(out, columns=["kept", "spans"])
@@ -233,15 +249,15 @@ def without_repeats(docs: DataFrame, result: str = "unrepeated", id_col: str = "
     """Add a struct of the bytes that are ``kept`` and the ``spans`` (start, end) that were removed.
 
     All columns and rows stay. Texts under 100 bytes and null texts (which count as empty) lose
-    nothing. Ids should be unique: rows that share one count as a single document.
+    nothing. Ids should be unique: rows that share one, or have none, count as a single document.
     """
+    keyed = docs.withColumn("__id", F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))))
     text = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
-    repeated = _repeated_segments(texts)
-    firsts = _first_occurrences(texts, repeated)
-    found = repeated.select(F.col("doc_id").alias("__id"), F.col("segments.place").alias("__places")).join(firsts.withColumnRenamed("doc_id", "__first_id").withColumnRenamed("firsts", "__firsts"), F.col("__id") == F.col("__first_id"), "left")
-    marked = docs.join(found, F.col(id_col).cast("long") == F.col("__id"), "left")
-    return marked.withColumn(result, F.pandas_udf(_kept, KEPT)(text, F.col("__places"), F.col("__firsts"))).drop("__id", "__places", "__first_id", "__firsts")
+    repeated = _repeated_segments(keyed.select(F.col("__id").alias("doc_id"), text.alias("text")))
+    found = repeated.join(_first_occurrences(keyed, repeated, text_col), "__id", "left")
+    marked = keyed.join(found, "__id", "left")
+    # Marked as not deterministic so that Spark runs the function once, however often its result is used.
+    return marked.withColumn(result, F.pandas_udf(_kept, KEPT).asNondeterministic()(text, "__segments", "__firsts")).drop("__id", "__segments", "__firsts")
 
 
 def summary(kept: Column, spans: Column) -> list[Column]:
