@@ -35,18 +35,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occurred before; documents of which nothing else is left go.
 
-    Characters of which a cut leaves only some bytes are cut as well.
+    Characters of which a cut leaves only some bytes are cut as well, and with them any replacement
+    character (U+FFFD) of a document that is cut.
     """
     cut = repeats.without_repeats(docs, "__cut")
-    text = F.when(F.size("__cut.spans") > 0, F.pandas_udf(_decoded, "string")("__cut.kept")).otherwise(F.col("text"))
+    text = F.when(F.size("__cut.spans") > 0, F.translate(F.make_valid_utf8(F.col("__cut.kept").cast("string")), "\ufffd", "")).otherwise(F.col("text"))
     left = cut.withColumn("text", text).filter((F.size("__cut.spans") == 0) | (F.trim("text") != ""))
     return left.withColumn("n_chars", F.when(F.size("__cut.spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
-def _decoded(texts):
-    return texts.map(lambda text: text.decode("utf-8", "ignore"))
-
-
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that contain a passage of the benchmark."""
     leaks = benchmark_overlaps(F.col("text"), spark.read.parquet(table_path(folder, "benchmark")))

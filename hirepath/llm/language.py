@@ -114,4 +114,5 @@ def language(text: Column, profiles: dict[str, list[int]]) -> Column:
         for texts in batches:
             yield pd.DataFrame([matcher.match(t) for t in texts], columns=["lang_pred", "score"])
 
-    return match(text)
+    # Marked as not deterministic so that Spark runs the function once, however often its result is used.
+    return match.asNondeterministic()(text)
