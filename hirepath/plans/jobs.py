@@ -6,6 +6,7 @@ the tables it needs, with their fixed schemas, and returns the lazy result of th
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +75,7 @@ def stale_stays_by_owner(spark: SparkSession, d: str) -> DataFrame:
 
 
 def open_stale_stays(spark: SparkSession, d: str, as_of: str | None = None) -> DataFrame:
-    return aging.open_stale_stays(_events(spark, d), **({"as_of": as_of} if as_of else {}))
+    return aging.open_stale_stays(_events(spark, d), **({"as_of": dt.datetime.fromisoformat(as_of)} if as_of else {}))
 
 
 def approx_stage_duration_quantiles(spark: SparkSession, d: str) -> DataFrame:
