@@ -102,11 +102,11 @@ def stage_aging_combined(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) ->
     """
     null = F.lit(None).cast("double")
     averages = stage_metrics(events, spec).select(F.lit("STAGE_AVG").alias("section"), "*")
-    stale = stage_aging_report(events, spec).select(
+    stale = stale_stays(events, spec).select(
         F.lit("STALE").alias("section"),
         "stage_name",
         F.col("candidate_id").alias("n_events"),
-        F.col("duration_days").alias("avg_days_in_stage"),
+        days_half_up(F.col("seconds")).alias("avg_days_in_stage"),
         null.alias("min_days"),
         null.alias("max_days"),
     )

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirepath.functions import parse_time, seconds_to_days
+from hirepath.functions import duration_seconds, parse_time, seconds_to_days
 from hirepath.operators.events import distinct_events, entry_order_key
 from hirepath.operators.ordered import consecutive_pairs, ordered_positions
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 
 
+def _history_bucket(entered: str) -> Column:
+    """The hour of a stay's entry; stays with an unknown entry follow, a million event ids to a bucket."""
+    hour = F.floor(duration_seconds(F.lit("1970-01-01").cast("timestamp_ntz"), F.col(entered)) / 3600)
+    return F.struct(F.col(entered).isNull(), F.coalesce(hour, F.floor(F.col("event_id") / 1_000_000)))
+
+
 def stage_transition_counts(events: DataFrame) -> DataFrame:
     """Moves between consecutive dated stays of each candidate, labels as stored.
 
@@ -24,7 +30,8 @@ def stage_transition_counts(events: DataFrame) -> DataFrame:
         "entered", parse_time(F.col("entered_stage_at"))
     )
     dated = rows.filter(F.col("entered").isNotNull())
-    pairs = consecutive_pairs(dated, "candidate_id", ["entered", "event_id"], "stage_name")
+    bucketed = dated.withColumn("bucket", _history_bucket("entered"))
+    pairs = consecutive_pairs(bucketed, "candidate_id", "bucket", ["entered", "event_id"], "stage_name")
     per_candidate = pairs.groupBy("from_value", "to_value", "candidate_id").agg(F.count(F.lit(1)).alias("n"))
     return per_candidate.groupBy(
         F.col("from_value").alias("from_stage"), F.col("to_value").alias("to_stage")
@@ -135,7 +142,7 @@ def _solve_chain(moves: DataFrame, spec: FunnelSpec) -> DataFrame:
 def panel_scorecard_coverage(events: DataFrame, scorecards: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Per Panel candidate: distinct scorecards, interviewers, competencies and in-range scores."""
     panel = events.filter(F.col("stage_name") == spec.panel_label).select("candidate_id").distinct()
-    cards = scorecards.select("scorecard_id", "candidate_id", "interviewer_name", "competency", "score").distinct()
+    cards = scorecards.select("scorecard_id", "candidate_id", "interviewer_name", "competency", "score").join(panel, "candidate_id", "left_semi").distinct()
     coverage = cards.groupBy("candidate_id").agg(
         F.count(F.lit(1)).alias("n_scorecards"),
         F.count_distinct("interviewer_name").alias("n_interviewers"),
@@ -156,12 +163,6 @@ def candidate_journey_steps(events: DataFrame) -> DataFrame:
     rows = distinct_events(events, "candidate_id", "stage_name", "entered_stage_at").withColumn(
         "entered_at", parse_time(F.col("entered_stage_at"))
     )
-    keyed = rows.select(
-        "candidate_id",
-        F.col("entered_at").isNull().cast("int").alias("unknown"),
-        "entered_at",
-        "event_id",
-        "stage_name",
-    )
-    placed = ordered_positions(keyed, "candidate_id", ["unknown", "entered_at", "event_id"])
+    bucketed = rows.withColumn("bucket", _history_bucket("entered_at"))
+    placed = ordered_positions(bucketed, "candidate_id", "bucket", ["entered_at", "event_id"])
     return placed.select("candidate_id", F.col("position").cast("long").alias("position"), "event_id", "stage_name", "entered_at")

@@ -1,201 +1,53 @@
-"""Consecutive rows of a group in a global order, without gathering a group in one task.
+"""Consecutive rows and positions of a group's rows, without gathering a group in one task.
 
-A window partitioned by the group key sends every row of a group to one task, which fails when
-one key holds a large share of the data. Here the rows are range-partitioned on
-(group, order...) instead: Spark samples the keys and cuts the sorted sequence into slices of
-similar size, splitting a hot group over many tasks. One pass over the sorted slices pairs
-neighbouring rows and also reports each slice's first and last row; the pair that straddles two
-slices is recovered from those edge rows, a table of two rows per slice.
-
-The pass is written once as a table in the job's shared run folder and both kinds of rows are
-read from it. Range bounds come from sampling, so two separate shuffles of the same input may
-cut different slices; reading one stored pass keeps the edge rows consistent with the pairs, and
-also cuts the lineage so a lost executor does not recompute the range shuffle.
+A window over a whole group sends all its rows to one task, which fails when one group holds a large
+share of the data. Here each group is cut into buckets that follow its order, such as the hours of a
+history. Windows run inside a bucket, and the buckets of a group are then linked through a table of
+one row per bucket.
 """
 
 from __future__ import annotations
 
-import os
-
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from hirepath.session import new_run_folder
-
-# Kinds of rows in the stored pass.
-PAIR, FIRST, LAST = 0, 1, 2
-
-
-def _pairs_and_edges(group: str, value: str):
-    # Captures plain values only, so the function ships to Python workers on its own.
-    def run(batches):
-        slice_id = TaskContext.get().partitionId()
-        first = None
-        last_group, last_value = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = pdf[group].to_numpy()
-            values = pdf[value].to_numpy(dtype=object)
-            if first is None:
-                first = (groups[0], values[0])
-            if last_group is not None:
-                groups = np.concatenate([np.array([last_group], dtype=groups.dtype), groups])
-                values = np.concatenate([np.array([last_value], dtype=object), values])
-            same = groups[:-1] == groups[1:]
-            yield pd.DataFrame(
-                {
-                    "kind": PAIR,
-                    "slice": slice_id,
-                    group: groups[:-1][same],
-                    "from_value": values[:-1][same],
-                    "to_value": values[1:][same],
-                }
-            )
-            last_group, last_value = groups[-1], values[-1]
-        if first is not None:
-            yield pd.DataFrame(
-                {
-                    "kind": [FIRST, LAST],
-                    "slice": [slice_id, slice_id],
-                    group: [first[0], last_group],
-                    "from_value": [None, last_value],
-                    "to_value": [first[1], None],
-                }
-            )
 
-    return run
 
-
-def consecutive_pairs(
-    df: DataFrame, group: str, order: list[str], value: str, num_partitions: int | None = None
-) -> DataFrame:
+def consecutive_pairs(df: DataFrame, group: str, bucket: str, order: list[str], value: str) -> DataFrame:
     """(group, from_value, to_value) for every row and the next row of its group.
 
-    Rows are ordered by ``order`` within a group; the order columns must make every row's
-    position unique. ``group`` must be a non-null long column and ``value`` a string column.
-    The sorted pass is stored under the session's shared run folder before it is used.
+    Rows are ordered by ``order`` within a group; the order columns must make every row's position
+    unique. ``bucket`` is a non-null column that never falls along that order.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [group, *order]
-    # An explicit partition count keeps adaptive execution from merging slices.
-    ranged = df.select(*keys, value).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    schema = T.StructType(
-        [
-            T.StructField("kind", T.IntegerType()),
-            T.StructField("slice", T.IntegerType()),
-            T.StructField(group, T.LongType()),
-            T.StructField("from_value", T.StringType()),
-            T.StructField("to_value", T.StringType()),
-        ]
+    inside = Window.partitionBy(group, bucket).orderBy(*order)
+    # In a struct, a missing value differs from a missing row.
+    here = F.struct(F.col(value).alias("value"))
+    rows = df.select(
+        group, bucket, here.alias("here"), F.lead(here).over(inside).alias("next"), F.row_number().over(inside).alias("place")
     )
-    path = os.path.join(new_run_folder(spark, "consecutive-pairs"), "pass")
-    ranged.select(group, value).mapInPandas(_pairs_and_edges(group, value), schema).write.parquet(path)
-    stored = spark.read.parquet(path)
-    inside = stored.filter(F.col("kind") == PAIR).select(group, "from_value", "to_value")
-    # Within the edge rows ordered by (slice, kind), a slice's first row follows the last row of
-    # the previous non-empty slice.
-    edges = stored.filter(F.col("kind") != PAIR)
-    previous = Window.orderBy("slice", "kind")
-    linked = edges.select(
-        "kind",
-        group,
-        "to_value",
-        F.lag(group).over(previous).alias("prev_group"),
-        F.lag("kind").over(previous).alias("prev_kind"),
-        F.lag("from_value").over(previous).alias("prev_value"),
+    ends = rows.groupBy(group, bucket).agg(
+        F.max(F.when(F.col("next").isNull(), F.col("here"))).alias("here"),
+        F.max(F.when(F.col("place") == 1, F.col("here"))).alias("first"),
     )
-    across = linked.filter(
-        (F.col("kind") == FIRST) & (F.col("prev_kind") == LAST) & (F.col("prev_group") == F.col(group))
-    ).select(group, F.col("prev_value").alias("from_value"), "to_value")
-    return inside.unionByName(across)
-
-
-def _positions_and_edges(group: str, columns: list[str]):
-    # Captures plain values only, so the function ships to Python workers on its own.
-    def run(batches):
-        slice_id = TaskContext.get().partitionId()
-        first_group, last_group, count = None, None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = pdf[group].to_numpy()
-            starts = np.empty(len(groups), dtype=bool)
-            starts[0] = last_group is None or groups[0] != last_group
-            starts[1:] = groups[1:] != groups[:-1]
-            index = np.arange(len(groups))
-            run_start = np.maximum.accumulate(np.where(starts, index, 0))
-            local = index - run_start + 1
-            if not starts[0]:
-                local[run_start == 0] += count
-            if first_group is None:
-                first_group = groups[0]
-            out = pdf[columns].copy()
-            out["kind"] = 0
-            out["slice"] = slice_id
-            out["local_position"] = local
-            out["first_group"] = None
-            yield out
-            last_group, count = groups[-1], int(local[-1])
-        if first_group is not None:
-            edge = {c: [None] for c in columns}
-            edge[group] = [last_group]
-            edge.update({"kind": [1], "slice": [slice_id], "local_position": [count], "first_group": [first_group]})
-            yield pd.DataFrame(edge)
+    across = ends.select(group, "here", F.lead("first").over(Window.partitionBy(group).orderBy(bucket)).alias("next"))
+    pairs = rows.select(group, "here", "next").unionByName(across).filter(F.col("next").isNotNull())
+    return pairs.select(group, F.col("here.value").alias("from_value"), F.col("next.value").alias("to_value"))
 
-    return run
 
-
-def ordered_positions(df: DataFrame, group: str, order: list[str], num_partitions: int | None = None) -> DataFrame:
+def ordered_positions(df: DataFrame, group: str, bucket: str, order: list[str]) -> DataFrame:
     """``df`` with ``position``: the 1-based rank of each row within its group in ``order``.
 
-    The rows are range-partitioned and sorted as in ``consecutive_pairs``; one stored pass
-    numbers them within each slice and reports, per slice, its first group, its last group and
-    that group's row count. A group that continues from earlier slices adds the counts of those
-    slices, found by windows over the edge table of one row per slice.
+    ``group``, ``bucket`` and ``order`` are as in ``consecutive_pairs``.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [group, *order]
-    columns = df.columns
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    # Edge rows leave the data columns empty, so every column of the pass is nullable.
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]
-        + [
-            T.StructField("kind", T.IntegerType()),
-            T.StructField("slice", T.IntegerType()),
-            T.StructField("local_position", T.LongType()),
-            T.StructField("first_group", df.schema[group].dataType),
-        ]
-    )
-    path = os.path.join(new_run_folder(spark, "ordered-positions"), "pass")
-    ranged.mapInPandas(_positions_and_edges(group, columns), schema).write.parquet(path)
-    stored = spark.read.parquet(path)
-    edges = stored.filter(F.col("kind") == 1).select(
-        "slice", F.col(group).alias("last_group"), F.col("local_position").alias("last_count"), "first_group"
-    )
-    running = F.sum("last_count").over(
-        Window.partitionBy("last_group").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        df.groupBy(group, bucket)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(
+            F.col(group).alias("of_group"), F.col(bucket).alias("of_bucket"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
+        )
     )
-    with_runs = edges.withColumn("run_total", running)
-    by_slice = Window.orderBy("slice")
-    offsets = with_runs.select(
-        "slice",
-        "first_group",
-        F.when(F.lag("last_group").over(by_slice) == F.col("first_group"), F.lag("run_total").over(by_slice))
-        .otherwise(F.lit(0))
-        .alias("offset"),
+    place = F.row_number().over(Window.partitionBy(group, bucket).orderBy(*order))
+    placed = df.withColumn("place", place).join(
+        offsets, F.col(group).eqNullSafe(F.col("of_group")) & (F.col(bucket) == F.col("of_bucket"))
     )
-    rows = stored.filter(F.col("kind") == 0)
-    # The offsets have exactly one row per slice, a size fixed by the partition count, so they
-    # are broadcast and the rows are not shuffled again.
-    placed = rows.join(
-        F.broadcast(offsets.withColumnRenamed("first_group", group)), ["slice", group], "left"
-    ).withColumn("position", F.col("local_position") + F.coalesce(F.col("offset"), F.lit(0)))
-    return placed.select(*columns, "position")
+    return placed.select(*df.columns, (F.col("place") + F.col("offset")).alias("position"))

@@ -38,8 +38,6 @@ def test_core_reports_stay_in_the_jvm(spark, name):
 
 
 def test_only_the_chain_uses_python_in_its_plan(spark):
-    # The ordered pairs run their pandas pass when the operator is called and store it, so the
-    # returned plan reads the stored pass.
     assert not any(node in plan(spark, "stage_transition_counts") for node in PYTHON_NODES)
     assert "FlatMapGroupsInPandas" in plan(spark, "stage_to_hire_probability")
 
@@ -77,17 +75,12 @@ def test_per_candidate_work_uses_no_window(spark, name):
     assert "Window" not in text
 
 
-def test_ordered_pairs_use_a_fixed_range_partitioning(spark):
-    from hirepath.operators.ordered import consecutive_pairs
-
-    df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "g long, t long, v string")
-    consecutive_pairs(df, "g", ["t"], "v", num_partitions=3).collect()
-    ranged = df.select("g", "t", "v").repartitionByRange(3, "g", "t").sortWithinPartitions("g", "t")
-    text = ranged._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning(g" in text and "REPARTITION_BY_NUM" in text
+def test_histories_are_ordered_in_buckets_without_python(spark):
+    for name in ("stage_transition_counts", "candidate_journey_steps"):
+        text = plan(spark, name)
+        assert not any(node in text for node in PYTHON_NODES)
+        assert re.search(r"hashpartitioning\(candidate_id#\d+L, bucket#\d+", text), text
 
 
-def test_history_positions_read_the_stored_pass_and_broadcast_the_offsets(spark):
-    text = plan(spark, "candidate_journey_steps")
-    assert not any(node in text for node in PYTHON_NODES)
-    assert "BroadcastExchange" in text
+def test_combined_aging_sorts_the_stale_stays_once(spark):
+    assert plan(spark, "stage_aging_combined").count("rangepartitioning") == 1

@@ -25,13 +25,13 @@ def test_consecutive_pairs_match_pandas_with_a_hot_group(spark):
         group = 1 if i % 3 == 0 else rng.randint(2, 400)
         rows.append((group, rng.randint(0, 50), i, f"s{rng.randint(0, 5)}"))
     df = spark.createDataFrame(rows, "g long, t long, id long, v string")
-    got = sorted(tuple(r) for r in consecutive_pairs(df, "g", ["t", "id"], "v", num_partitions=9).collect())
+    got = sorted(tuple(r) for r in consecutive_pairs(df.withColumn("b", F.floor(F.col("t") / 7)), "g", "b", ["t", "id"], "v").collect())
     pdf = pd.DataFrame(rows, columns=["g", "t", "id", "v"]).sort_values(["g", "t", "id"])
     pdf["next_g"], pdf["next_v"] = pdf["g"].shift(-1), pdf["v"].shift(-1)
     same = pdf[pdf["g"] == pdf["next_g"]]
     want = sorted(zip(same["g"].astype(int), same["v"], same["next_v"]))
     assert got == want
-    # The hot group is cut over several slices; pairs across the cuts must not be lost.
+    # The hot group is cut into several buckets; pairs across the cuts must not be lost.
     assert sum(1 for g, _, _ in got if g == 1) == 999
 
 
@@ -191,7 +191,8 @@ def test_ordered_positions_match_pandas_with_a_hot_group(spark):
     rng = random.Random(11)
     rows = [(1 if i % 2 == 0 else rng.randint(2, 300), rng.randint(0, 40), i) for i in range(4000)]
     df = spark.createDataFrame(rows, "g long, t long, id long")
-    got = sorted((r.g, r.t, r.id, r.position) for r in ordered_positions(df, "g", ["t", "id"], num_partitions=11).collect())
+    bucketed = df.withColumn("b", F.floor(F.col("t") / 7))
+    got = sorted((r.g, r.t, r.id, r.position) for r in ordered_positions(bucketed, "g", "b", ["t", "id"]).collect())
     pdf = pd.DataFrame(rows, columns=["g", "t", "id"]).sort_values(["g", "t", "id"])
     pdf["position"] = pdf.groupby("g").cumcount() + 1
     want = sorted(map(tuple, pdf[["g", "t", "id", "position"]].to_numpy().tolist()))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirepath.functions import ratio_half_even, ratio_half_up, year_week
-from hirepath.operators import aging, cleaning, funnel, hygiene, kpis, weekly
+from hirepath.operators import aging, cleaning, funnel, hygiene, journeys, kpis, weekly
 from hirepath.sources.validation import constraint_violations
 from hirepath.plans.loading import ConstraintViolationError, latest_run, load_tables
 
@@ -264,3 +264,21 @@ def test_failed_strict_load_leaves_previous_tables(spark, tmp_path):
     bad = {**good, "stage_events": events(spark, [(1, 1, "Sourced", T, None), (1, 1, "Sourced", T, None)])}
     assert load_tables(spark, bad, warehouse).count() == 0
     assert latest_run(spark, warehouse) == before
+
+
+def test_histories_hold_any_calendar_year_and_unknown_entries(spark):
+    log = events(
+        spark,
+        [
+            (5, 1, "Offer", "9999-12-31T23:59:59", None),
+            (4, 1, "Screen", "2300-01-01T00:00:00", None),
+            (3, 1, "Sourced", "0026-01-05T00:00:00", None),
+            (2_000_000, 1, "Hired", "TBD", None),
+            (1, 1, "Panel", None, None),
+            (6, 1, None, "2300-01-01T00:00:00", None),
+        ],
+    )
+    steps = {r.position: r.event_id for r in journeys.candidate_journey_steps(log).select("position", "event_id").collect()}
+    assert steps == {1: 3, 2: 4, 3: 6, 4: 5, 5: 1, 6: 2_000_000}
+    moves = {(r.from_stage, r.to_stage) for r in journeys.stage_transition_counts(log).collect()}
+    assert moves == {("Sourced", "Screen"), ("Screen", None), (None, "Offer")}
