@@ -1,61 +1,42 @@
-"""Hire propensity: learn from finished cases how likely a candidate is to be hired.
-
-A case is finished when the candidate has a terminal stay (Hired, Rejected or Withdrawn, as
-stored); its label is whether one of them is Hired. Features describe the case so far and never
-look at terminal stays: which active stages were reached, how many active stays there were, the
-longest finished stay, bad labels, and the candidate's experience, expected pay and source
-channel. A logistic regression trained on finished cases scores the open ones. Features are
-built by per-candidate aggregates, so a candidate with a huge history is reduced map-side, and
-training runs on the executors.
+"""Hire propensity: learn from finished cases how likely an open case is to end in a hire.
+
+A case is finished when the candidate has a terminal stay (Hired, Rejected or Withdrawn, as stored);
+its label is whether one of them is Hired. Open cases are seen part-way, so a finished case is learnt
+from as it looked at some time between its first entry and its end, drawn by the candidate's id.
+Features are the active stages entered by then and the days they took, with the candidate's experience,
+expected pay and source channel. They come from one aggregate per candidate, so a candidate with a huge
+history is reduced map-side, and training runs on the executors.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirepath.functions import is_present, parse_time, plain_number, strip_text
+from hirepath.functions import duration_seconds, parse_time, plain_number, seconds_to_days, strip_text
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 
-NUMERIC = [
-    "reached_sourced",
-    "reached_contacted",
-    "reached_screen",
-    "reached_interview",
-    "reached_offer",
-    "active_stays",
-    "longest_stay_days",
-    "bad_labels",
-    "years_experience",
-    "has_years",
-    "log_compensation",
-    "has_compensation",
-]
-
-
-def case_features(events: DataFrame, candidates: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per known candidate with events: features, ``finished`` and ``label``."""
-    stage = F.col("stage_name")
-    active = stage.isin(*spec.active_stages)
-    seconds = F.when(
-        active & is_present(F.col("entered_stage_at")) & is_present(F.col("exited_stage_at")),
-        (parse_time(F.col("exited_stage_at")) - parse_time(F.col("entered_stage_at"))).cast("long"),
-    )
-    flags = [
-        F.max(F.when(stage.isin(*spec.step_labels(step)), 1).otherwise(0)).cast("double").alias(f"reached_{step}")
-        for step in ("sourced", "contacted", "screen", "interview", "offer")
-    ]
-    per_case = events.groupBy("candidate_id").agg(
-        *flags,
-        F.count_distinct(F.when(active, F.col("event_id"))).cast("double").alias("active_stays"),
-        F.coalesce(F.max(seconds) / 86400.0, F.lit(0.0)).alias("longest_stay_days"),
-        F.count_distinct(F.when(~stage.isin(*spec.valid_labels), F.col("event_id"))).cast("double").alias("bad_labels"),
-        F.max(stage.isin(*spec.terminal_stages)).alias("finished"),
-        F.max(stage == spec.hired_label).cast("double").alias("label"),
+PROFILE = ["years_experience", "has_years", "log_compensation", "has_compensation"]
+CHANNEL_BUCKETS = 256  # channels are free text; hashing keeps the model's size fixed
+
+
+def cases(events: DataFrame, candidates: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per candidate, with or without events: profile, first entries, end and outcome.
+
+    ``first_entries`` holds the first dated entry in each active stage; ``closed_at`` is the first
+    dated terminal entry.
+    """
+    stage, entered = F.col("stage_name"), parse_time(F.col("entered_stage_at"))
+    terminal = stage.isin(*spec.terminal_stages)
+    histories = events.groupBy("candidate_id").agg(
+        F.array(*[F.min(F.when(stage == label, entered)) for label in spec.active_stages]).alias("first_entries"),
+        F.min(F.when(terminal, entered)).alias("closed_at"),
+        F.max(terminal).alias("finished"),
+        F.max(stage == spec.hired_label).alias("hired"),
     )
     years = plain_number(F.col("years_experience"))
     pay = plain_number(F.col("compensation_expectation"))
@@ -65,39 +46,62 @@ def case_features(events: DataFrame, candidates: DataFrame, spec: FunnelSpec = D
         years.isNotNull().cast("double").alias("has_years"),
         F.coalesce(F.log1p(F.greatest(pay, F.lit(0.0))), F.lit(0.0)).alias("log_compensation"),
         pay.isNotNull().cast("double").alias("has_compensation"),
-        F.when(strip_text(F.col("source_channel")) == "", "unknown")
-        .otherwise(F.lower(strip_text(F.col("source_channel"))))
-        .alias("channel"),
+        F.lower(F.coalesce(strip_text(F.col("source_channel")), F.lit(""))).alias("channel"),
+    )
+    never = F.array_repeat(F.lit(None).cast("timestamp_ntz"), len(spec.active_stages))
+    return people.join(histories, "candidate_id", "left").withColumns(
+        {
+            "first_entries": F.coalesce("first_entries", never),
+            "finished": F.coalesce("finished", F.lit(False)),
+            "label": F.coalesce(F.col("hired").cast("double"), F.lit(0.0)),
+        }
     )
-    return per_case.join(people, "candidate_id", "inner")
 
 
-def _pipeline() -> Pipeline:
+def seen_at(found: DataFrame, time: Column) -> DataFrame:
+    """Cases with the active stages they had entered by a time and the days that took."""
+    seen = F.filter("first_entries", lambda t: t <= time)
+    reached = F.transform("first_entries", lambda t: F.coalesce((t <= time).cast("double"), F.lit(0.0)))
+    days = seconds_to_days(duration_seconds(F.array_min(seen), F.array_max(seen)))
+    return found.withColumns({"reached": array_to_vector(reached), "days": F.coalesce(days, F.lit(0.0))})
+
+
+def part_way(found: DataFrame) -> DataFrame:
+    """Finished cases as they looked at some time before their end; those without dated entries tell nothing."""
+    start = F.array_min("first_entries")
+    share = F.pmod(F.xxhash64("candidate_id"), F.lit(1000)) / 1000
+    passed = (duration_seconds(start, F.col("closed_at")) * share).cast("long")
+    return seen_at(found.filter(F.col("finished") & (start < F.col("closed_at"))), F.timestamp_add("SECOND", passed, start))
+
+
+def fit_hire_model(examples: DataFrame) -> PipelineModel:
+    """Fit the model on finished cases seen part-way."""
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="channel", outputCol="channel_index", handleInvalid="keep"),
-            OneHotEncoder(inputCol="channel_index", outputCol="channel_vector", handleInvalid="keep"),
-            VectorAssembler(inputCols=[*NUMERIC, "channel_vector"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            FeatureHasher(inputCols=["channel"], outputCol="channel_vector", numFeatures=CHANNEL_BUCKETS),
+            VectorAssembler(inputCols=["reached", "days", *PROFILE, "channel_vector"], outputCol="features"),
+            LogisticRegression(maxIter=50, regParam=0.01),
         ]
-    )
+    ).fit(examples)
 
 
-def fit_hire_model(features: DataFrame) -> PipelineModel:
-    """Fit the model on finished cases."""
-    return _pipeline().fit(features.filter(F.col("finished")))
-
-
-def score(model: PipelineModel, features: DataFrame) -> DataFrame:
+def score(model: PipelineModel, seen: DataFrame) -> DataFrame:
     """(candidate_id, hire_probability) for the given cases."""
-    scored = model.transform(features)
-    return scored.select("candidate_id", vector_to_array(F.col("probability"))[1].alias("hire_probability"))
+    return model.transform(seen).select("candidate_id", vector_to_array(F.col("probability"))[1].alias("hire_probability"))
 
 
 def hire_propensity_model(events: DataFrame, candidates: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Train on finished cases and return (candidate_id, hire_probability) for open cases."""
-    features = case_features(events, candidates, spec)
-    if features.filter(F.col("finished")).isEmpty():
-        return features.sparkSession.createDataFrame([], "candidate_id long, hire_probability double")
-    model = fit_hire_model(features)
-    return score(model, features.filter(~F.col("finished")))
+    """Train on finished cases and return (candidate_id, hire_probability) for all open ones.
+
+    Candidates without events are open. Without both outcomes among the finished cases nothing can be
+    learnt and the result is empty.
+    """
+    found = cases(events, candidates, spec)
+    examples = part_way(found).persist()
+    try:
+        if examples.select("label").distinct().count() < 2:
+            return found.sparkSession.createDataFrame([], "candidate_id long, hire_probability double")
+        model = fit_hire_model(examples)
+    finally:
+        examples.unpersist()
+    return score(model, seen_at(found.filter(~F.col("finished")), F.lit("9999-12-31T23:59:59").cast("timestamp_ntz")))
