@@ -58,28 +58,32 @@ def funnel_by(
     column: str,
     spec: FunnelSpec = DEFAULT_SPEC,
     drop_missing: bool = False,
+    reach: DataFrame | None = None,
 ) -> DataFrame:
     """The funnel per value of a candidate attribute, without the exit columns.
 
     Events of unknown candidates drop out; the attribute is grouped exactly as stored, NULL
-    forming its own group unless ``drop_missing`` removes NULL and space-only values.
+    forming its own group unless ``drop_missing`` removes NULL and space-only values. ``reach`` holds
+    the columns of ``stage_reach`` where other reports share them.
     """
     people = candidates.select("candidate_id", column)
     if drop_missing:
         people = people.filter(~is_missing(F.col(column)))
     steps = spec.conversion_steps
-    reach = stage_reach(events, spec).join(people, "candidate_id", "inner")
+    known = (reach or stage_reach(events, spec)).join(people, "candidate_id", "inner")
     return (
-        reach.groupBy(column)
+        known.groupBy(column)
         .agg(*_step_sums(spec, steps))
         .select(F.col(column), *funnel_columns(spec, exits=False))
         .orderBy(F.col("n_sourced").desc(), F.col(column).asc_nulls_first())
     )
 
 
-def role_funnel_metrics(events: DataFrame, candidates: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+def role_funnel_metrics(
+    events: DataFrame, candidates: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, reach: DataFrame | None = None
+) -> DataFrame:
     """The funnel per target role, leaving out candidates whose role is NULL or only spaces."""
-    return funnel_by(events, candidates, "target_role", spec, drop_missing=True)
+    return funnel_by(events, candidates, "target_role", spec, drop_missing=True, reach=reach)
 
 
 def owner_funnel(events: DataFrame, candidates: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:

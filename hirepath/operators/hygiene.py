@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirepath.functions import is_missing, is_present, parse_time
-from hirepath.operators.events import stale_condition
+from hirepath.operators.events import stale_condition, step_flags
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 from hirepath.operators.ordering import order_small
 
@@ -94,12 +94,13 @@ def _event_row_counts(events: DataFrame, spec: FunnelSpec) -> DataFrame:
 
 
 def candidate_rollup(events: DataFrame, scorecards: DataFrame | None, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per candidate of the log: exact-label flags, a stale-stay flag, and a scorecard flag.
+    """One row per candidate of the log: funnel steps, exact-label flags, a stale-stay flag, and a scorecard flag.
 
     Repeated deliveries cannot change a flag, so the log is rolled up without de-duplication;
     both sides are reduced to one row per candidate before they meet, so the join is one-to-one.
     """
     flags = events.groupBy("candidate_id").agg(
+        *step_flags(spec),
         *[
             F.max(F.col("stage_name").isin(*labels)).alias(f"has_{name}")
             for name, labels in {
@@ -170,17 +171,22 @@ def panel_without_scorecard(events: DataFrame, scorecards: DataFrame, spec: Funn
 
 
 def data_hygiene_report(
-    candidates: DataFrame, events: DataFrame, scorecards: DataFrame, spec: FunnelSpec = DEFAULT_SPEC
+    candidates: DataFrame,
+    events: DataFrame,
+    scorecards: DataFrame,
+    spec: FunnelSpec = DEFAULT_SPEC,
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """The eight checks stacked in their fixed order.
 
     The four candidate checks share one grouped pass, the two row checks one pass over the log,
-    and the two candidate-level checks one per-candidate rollup joined to the scored candidates.
+    and the two candidate-level checks one per-candidate rollup joined to the scored candidates,
+    which is ``rollup`` where other reports share it.
     """
     parts = [
         _check_rows(_candidate_counts(candidates, spec), CHECK_ORDER[:4]),
         _check_rows(_event_row_counts(events, spec), CHECK_ORDER[4:6]),
-        _check_rows(_rollup_counts(candidate_rollup(events, scorecards, spec)), CHECK_ORDER[6:8]),
+        _check_rows(_rollup_counts(rollup or candidate_rollup(events, scorecards, spec)), CHECK_ORDER[6:8]),
     ]
     report = parts[0]
     for part in parts[1:]:

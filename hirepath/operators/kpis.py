@@ -47,8 +47,10 @@ def _total_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.agg(F.count(F.lit(1)).alias("total_candidates"))
 
 
-def _stage_counts(events: DataFrame, scorecards: DataFrame | None, spec: FunnelSpec) -> DataFrame:
-    rollup = candidate_rollup(events, scorecards, spec)
+def _stage_counts(
+    events: DataFrame, scorecards: DataFrame | None, spec: FunnelSpec, rollup: DataFrame | None = None
+) -> DataFrame:
+    rollup = rollup or candidate_rollup(events, scorecards, spec)
     counts = rollup.agg(
         F.count_if("has_offer").alias("offers"),
         F.count_if("has_hired").alias("hired"),
@@ -130,13 +132,17 @@ def kpi_summary(
     events: DataFrame,
     scorecards: DataFrame,
     spec: FunnelSpec = DEFAULT_SPEC,
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
-    """The eleven headline KPIs in their fixed order; a NULL rate stays as a row."""
+    """The eleven headline KPIs in their fixed order; a NULL rate stays as a row.
+
+    ``rollup`` is the ``candidate_rollup`` where other reports share it.
+    """
     rows = [
         metric_rows(_open_roles(roles), ["open_roles"]),
         metric_rows(_total_candidates(candidates), ["total_candidates"]),
         metric_rows(
-            _stage_counts(events, scorecards, spec),
+            _stage_counts(events, scorecards, spec, rollup),
             [
                 "offers",
                 "hired",

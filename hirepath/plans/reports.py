@@ -38,19 +38,21 @@ def write_report(df: DataFrame, path: str, small: bool = False) -> None:
     write_csv(df, path, single_file=small)
 
 
-def report_plans(tables: dict[str, DataFrame], log_is_distinct: bool = False) -> list[tuple[str, DataFrame, bool]]:
+def report_plans(
+    tables: dict[str, DataFrame], rollup: DataFrame, log_is_distinct: bool = False
+) -> list[tuple[str, DataFrame, bool]]:
     """(name, plan, small) of the six reports in export order; ``small`` reports fit one file.
 
-    ``log_is_distinct`` states that the event log holds no repeated rows, as a loaded table does,
+    ``rollup`` is the ``candidate_rollup`` that three of them share. ``log_is_distinct`` states that the event log holds no repeated rows, as a loaded table does,
     so the aging reports skip their de-duplicating shuffle.
     """
     events, candidates = tables["stage_events"], tables["candidates"]
     return [
         ("stage_metrics", aging.stage_metrics(events, log_is_distinct=log_is_distinct), True),
         ("stage_aging_report", aging.stage_aging_report(events, log_is_distinct=log_is_distinct), False),
-        ("data_hygiene_report", hygiene.data_hygiene_report(candidates, events, tables["scorecards"]), True),
-        ("kpi_summary", kpis.kpi_summary(tables["job_roles"], candidates, events, tables["scorecards"]), True),
-        ("role_funnel_metrics", funnel.role_funnel_metrics(events, candidates), False),
+        ("data_hygiene_report", hygiene.data_hygiene_report(candidates, events, tables["scorecards"], rollup=rollup), True),
+        ("kpi_summary", kpis.kpi_summary(tables["job_roles"], candidates, events, tables["scorecards"], rollup=rollup), True),
+        ("role_funnel_metrics", funnel.role_funnel_metrics(events, candidates, reach=rollup), False),
         ("weekly_metrics", weekly.weekly_metrics(events), True),
     ]
 
@@ -68,17 +70,16 @@ def export_reports(
     ``tables`` are the loaded, uncleaned tables. The reports are computed concurrently (up to
     ``parallel`` at a time, each persisted once computed) and then written strictly in order:
     each replaces its previous copy, and the first report that fails stops the run, so it and the
-    reports after it are not written. Returns (report, n_rows) for every report written, counted
-    from the stored copy.
+    reports after it are not written. Returns (report, n_rows) for every report written.
     """
-    plans = report_plans(tables, log_is_distinct)
+    rollup = hygiene.candidate_rollup(tables["stage_events"], tables["scorecards"]).persist(StorageLevel.MEMORY_AND_DISK)
+    plans = report_plans(tables, rollup, log_is_distinct)
     group = f"export-reports-{uuid.uuid4().hex[:8]}"
 
-    def materialize(name: str, plan: DataFrame) -> DataFrame:
+    def materialize(name: str, plan: DataFrame) -> tuple[DataFrame, int]:
         spark.sparkContext.setJobGroup(f"{group}-{name}", f"report {name}", interruptOnCancel=True)
         cached = plan.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.count()
-        return cached
+        return cached, cached.count()
 
     written = []
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
@@ -90,7 +91,7 @@ def export_reports(
                 continue
             path = os.path.join(out_dir, name)
             try:
-                cached = future.result()
+                cached, n_rows = future.result()
                 write_report(cached, path, small)
             except Exception:
                 log.exception("report %s failed; later reports are not written", name)
@@ -101,10 +102,11 @@ def export_reports(
                     raise
                 continue
             cached.unpersist()
-            written.append((name, count_csv_rows(spark, path)))
+            written.append((name, n_rows))
         for name, _, future in futures:
             if future.done() and future.exception() is None:
-                future.result().unpersist()
+                future.result()[0].unpersist()
+    rollup.unpersist()
     return spark.createDataFrame(written, WRITTEN_SCHEMA)
 
 

@@ -9,10 +9,11 @@ from hirepath.plans import jobs
 from hirepath.plans.run import run_job
 from hirepath.session import shared_root
 from hirepath.sources.storage import read_text, write_text
+from hirepath.sources.csv import read_report_csv
 from hirepath.sources.tables import SchemaMismatchError, read_table
 
 from .conftest import data_dir
-from .oracle import same_rows
+from .oracle import first_difference, same_rows
 
 
 def test_pointer_is_replaced_whole(spark, tmp_path):
@@ -41,8 +42,10 @@ def test_exports_replace_the_previous_copy(spark, tmp_path):
     first = jobs.export_reports(spark, folder, out).collect()
     assert jobs.export_reports(spark, folder, out).collect() == first
     assert sorted(os.listdir(out)) == sorted(row.report for row in first)
-    written = spark.read.option("header", True).csv(os.path.join(out, "kpi_summary")).collect()
-    assert same_rows([(r.metric, float(r.value)) for r in written], [tuple(r) for r in jobs.kpi_summary(spark, folder).collect()])
+    for name, n_rows in first:
+        query = getattr(jobs, name)(spark, folder)
+        written, rows = read_report_csv(spark, os.path.join(out, name), query.schema).collect(), query.collect()
+        assert len(written) == n_rows and same_rows(written, rows), (name, first_difference(written, rows))
 
 
 def test_own_sql_file_runs(spark, tmp_path):
