@@ -8,8 +8,8 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hirepath.operators import aging, cleaning, funnel, hygiene, kpis, weekly
 from hirepath.sources.csv import write_csv
@@ -21,13 +21,6 @@ WRITTEN_SCHEMA = "report string, n_rows long"
 DATASET_SCHEMA = "dataset string, n_rows long"
 
 
-def count_csv_rows(spark: SparkSession, path: str) -> int:
-    """Data rows of a headed CSV dataset, read back from storage."""
-    return (
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
-    )
-
-
 def write_report(df: DataFrame, path: str, small: bool = False) -> None:
     """Write one report as a headed CSV dataset at ``path``, replacing the previous copy.
 
@@ -114,7 +107,7 @@ def export_clean(spark: SparkSession, candidates: DataFrame, events: DataFrame,
     """Write clean candidates, clean events and quarantined events as headed CSV datasets.
 
     The cleaning counts are written beside them as ``cleaning_report``. Returns
-    (dataset, n_rows) of the three datasets, counted from the stored copies.
+    (dataset, n_rows) of the three datasets, counted as they are written.
     """
     datasets = [
         ("candidates_clean", cleaning.clean_candidates(candidates).orderBy("candidate_id")),
@@ -124,8 +117,9 @@ def export_clean(spark: SparkSession, candidates: DataFrame, events: DataFrame,
     rows = []
     for name, df in datasets:
         path = os.path.join(out_dir, name)
-        write_report(df, path)
-        rows.append((name, count_csv_rows(spark, path)))
+        written = Observation(name)
+        write_report(df.observe(written, F.count(F.lit(1)).alias("n")), path)
+        rows.append((name, written.get["n"]))
     report = cleaning.cleaning_report(candidates, events)
     write_report(report, os.path.join(out_dir, "cleaning_report"), small=True)
     for r in spark.read.option("header", True).csv(os.path.join(out_dir, "cleaning_report")).collect():

@@ -2,9 +2,11 @@
 
 import pytest
 
-from hirepath.plans import jobs
+from hirepath.plans import jobs, reports
 from hirepath.sources.schemas import SCHEMAS
 
+from .rows import candidates, events
+
 FIXED_ROWS = {
     "data_hygiene_report": 8,
     "kpi_summary": 11,
@@ -42,3 +44,8 @@ def test_job_runs_on_empty_tables(spark, empty_tables, name):
         assert all(v is None for v in rows[0])
     if name == "stage_to_hire_probability":
         assert all(r.hire_probability is None for r in rows)
+
+
+def test_cleaned_exports_of_empty_tables_hold_no_rows(spark, tmp_path):
+    written = reports.export_clean(spark, candidates(spark, []), events(spark, []), str(tmp_path)).collect()
+    assert [r.n_rows for r in written] == [0, 0, 0]
