@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirepath.functions import days_half_up, is_present, mean_days_half_up, parse_time, seconds_to_days
@@ -25,6 +25,12 @@ def _stale(spec: FunnelSpec) -> F.Column:
     return F.col("seconds") > spec.stale_after_days * SECONDS_PER_DAY
 
 
+def _moment(as_of: dt.datetime | str) -> F.Column:
+    # Built from its text so that no time zone is applied to the moment.
+    text = as_of if isinstance(as_of, str) else as_of.strftime("%Y-%m-%dT%H:%M:%S")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def stage_durations(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Days spent in each distinct finished, non-terminal stay, unrounded.
 
@@ -152,9 +158,7 @@ def open_stale_stays(events: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, spec
     """
     rows = distinct_events(events, "candidate_id", "stage_name", "entered_stage_at", "exited_stage_at")
     entered = parse_time(F.col("entered_stage_at"))
-    # Built from its text so that no time zone is applied to the moment.
-    moment = F.lit(as_of.strftime("%Y-%m-%dT%H:%M:%S")).cast("timestamp_ntz")
-    seconds = (moment - entered).cast("long")
+    seconds = (_moment(as_of) - entered).cast("long")
     return (
         rows.filter(F.col("stage_name").isin(*spec.active_stages) & ~is_present(F.col("exited_stage_at")))
         .withColumn("seconds", seconds)
@@ -188,3 +192,35 @@ def approx_stage_duration_quantiles(
         )
         .select("stage_name", "n_events", F.col("q")[0].alias("p50_days"), F.col("q")[1].alias("p90_days"))
     )
+
+
+def stage_survival(events: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Share of stays still in their stage after each number of whole days (the Kaplan-Meier estimate).
+
+    Averages over finished stays leave out those still open, which are often the longest. Here a
+    stay without an exit by ``as_of`` counts as staying for as long as it has been seen. Stays that
+    enter after ``as_of``, or whose times do not parse or are reversed, are left out. One row per
+    active stage and number of days at which some stay ended: ``n_at_risk`` stays lasted at least
+    that long, ``n_ended`` of them ended then.
+
+    Stays are counted per stage and day first; the windows only see those counts.
+    """
+    active = events.filter(F.col("stage_name").isin(*spec.active_stages))
+    rows = distinct_events(active, "stage_name", "entered_stage_at", "exited_stage_at")
+    entered, exited, moment = parse_time(F.col("entered_stage_at")), parse_time(F.col("exited_stage_at")), _moment(as_of)
+    is_open = ~is_present(F.col("exited_stage_at")) | F.coalesce(exited > moment, F.lit(False))
+    lasted = (F.when(is_open, moment).otherwise(exited) - entered).cast("long")
+    by_days = (
+        rows.filter(entered <= moment)
+        .select("stage_name", is_open.alias("is_open"), lasted.alias("seconds"))
+        .filter(F.col("seconds") >= 0)
+        .groupBy("stage_name", F.floor(F.col("seconds") / SECONDS_PER_DAY).alias("days"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("is_open")).alias("n_ended"))
+    )
+    stage = Window.partitionBy("stage_name")
+    return (
+        by_days.withColumn("n_at_risk", F.sum("n").over(stage.orderBy(F.desc("days"))))
+        .withColumn("share_staying", F.product(1 - F.col("n_ended") / F.col("n_at_risk")).over(stage.orderBy("days")))
+        .filter(F.col("n_ended") > 0)
+        .select("stage_name", "days", "n_at_risk", "n_ended", "share_staying")
+    )

@@ -7,11 +7,22 @@ from pyspark.sql import functions as F
 
 from hirepath.functions import strip_text
 from hirepath.operators.events import latest_stage
+from hirepath.operators.journeys import stage_to_hire_probability
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 
 COVERAGE_STEPS = ("sourced", "contacted", "screen", "interview", "offer", "hired")
 
 
+def _openings(roles: DataFrame) -> DataFrame:
+    """Openings, open ones and their headcount per stripped role name."""
+    is_open = F.col("status") == "Open"
+    return roles.groupBy(strip_text(F.col("role_name")).alias("role_name")).agg(
+        F.count(F.lit(1)).alias("openings"),
+        F.count_if(is_open).alias("open_openings"),
+        F.coalesce(F.sum(F.when(is_open, F.coalesce(F.col("headcount"), F.lit(0)))), F.lit(0)).alias("open_headcount"),
+    )
+
+
 def open_role_coverage(roles: DataFrame, candidates: DataFrame, events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Per role name with at least one opening: openings, open headcount and where candidates are.
 
@@ -33,12 +44,24 @@ def open_role_coverage(roles: DataFrame, candidates: DataFrame, events: DataFram
         *[F.count_if(F.col("step") == s).alias(f"at_{s}") for s in COVERAGE_STEPS],
         F.count_if(F.col("latest_stage").isNull()).alias("no_stays"),
     )
-    is_open = F.col("status") == "Open"
-    openings = roles.groupBy(strip_text(F.col("role_name")).alias("role_name")).agg(
-        F.count(F.lit(1)).alias("openings"),
-        F.count_if(is_open).alias("open_openings"),
-        F.coalesce(F.sum(F.when(is_open, F.coalesce(F.col("headcount"), F.lit(0)))), F.lit(0)).alias("open_headcount"),
-    )
     counts = ["n_candidates", *[f"at_{s}" for s in COVERAGE_STEPS], "no_stays"]
-    joined = openings.join(per_role, "role_name", "left").fillna(0, counts)
+    joined = _openings(roles).join(per_role, "role_name", "left").fillna(0, counts)
     return joined.select("role_name", "openings", "open_openings", "open_headcount", *counts).orderBy("role_name")
+
+
+def hiring_forecast(roles: DataFrame, candidates: DataFrame, events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per role, the open headcount and the hires to expect from candidates now in progress.
+
+    A candidate is in progress when their latest stay (by the rule of ``sync_current_stage``) is in an
+    active stage, and counts with that stage's ``stage_to_hire_probability``. Role names are compared
+    without surrounding white space; blank ones are left out. Candidates are counted per role and
+    stage before they meet the probabilities and the openings.
+    """
+    people = candidates.select("candidate_id", strip_text(F.col("target_role")).alias("role_name"))
+    in_progress = latest_stage(events).filter(F.col("latest_stage").isin(*spec.active_stages))
+    counted = people.join(in_progress, "candidate_id").groupBy("role_name", F.col("latest_stage").alias("stage_name")).agg(F.count(F.lit(1)).alias("n"))
+    expected = counted.join(stage_to_hire_probability(events, spec), "stage_name", "left").groupBy("role_name").agg(
+        F.sum("n").alias("n_in_progress"), F.sum(F.col("n") * F.col("hire_probability")).alias("expected_hires")
+    )
+    joined = _openings(roles).filter(F.col("role_name") != "").join(expected, "role_name", "left")
+    return joined.fillna(0, ["n_in_progress", "expected_hires"]).select("role_name", "open_headcount", "n_in_progress", "expected_hires")

@@ -21,11 +21,13 @@ from hirepath.operators import (
     interviews,
     journeys,
     kpis,
+    occupancy,
     openings,
+    pay,
     propensity,
     weekly,
 )
-from hirepath.plans import loading, reports
+from hirepath.plans import loading, merging, reports
 from hirepath.session import new_run_folder, output_folder
 from hirepath.sources import validation
 from hirepath.sources.csv import read_report_csv, write_csv
@@ -307,6 +309,22 @@ def load_tables_lenient(spark: SparkSession, d: str) -> DataFrame:
     return load_tables(spark, d, strict=False)
 
 
+def load_csv_exports(spark: SparkSession, d: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
+    """Load the CSV exports ``<table>.csv`` of a folder, setting aside rows that break a constraint.
+
+    They replace the tables in ``warehouse``, by default ``output_folder(spark, "warehouse")``.
+    """
+    return loading.load_csv_exports(spark, loading.read_inputs(spark, d, "csv"), warehouse or output_folder(spark, "warehouse"), strict)
+
+
+def merge_repeated_people(spark: SparkSession, d: str, warehouse: str | None = None) -> DataFrame:
+    """Store clean candidates, events and scorecards with repeated people merged; return the events.
+
+    They replace the previous ones in ``warehouse``, by default ``output_folder(spark, "merged")``.
+    """
+    return merging.merge_repeated_people(spark, _candidates(spark, d), _events(spark, d), _scorecards(spark, d), warehouse or output_folder(spark, "merged"))
+
+
 def export_reports(spark: SparkSession, d: str, output: str | None = None, raise_on_failure: bool = False) -> DataFrame:
     """Load the tables (non-strict), then write the six report datasets from the stored copies.
 
@@ -371,3 +389,25 @@ def open_role_coverage(spark: SparkSession, d: str) -> DataFrame:
 
 def candidate_journey_steps(spark: SparkSession, d: str) -> DataFrame:
     return journeys.candidate_journey_steps(_events(spark, d))
+
+
+def candidate_pay_vs_market(spark: SparkSession, d: str) -> DataFrame:
+    return pay.candidate_pay_vs_market(_candidates(spark, d), read_table(spark, d, "role_families"), read_table(spark, d, "talent_market_map"))
+
+
+def daily_stage_occupancy(
+    spark: SparkSession, d: str, first_day: dt.date | str = occupancy.FIRST_DAY, last_day: dt.date | str = occupancy.LAST_DAY
+) -> DataFrame:
+    return occupancy.daily_stage_occupancy(_events(spark, d), first_day, last_day)
+
+
+def hiring_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return openings.hiring_forecast(_roles(spark, d), _candidates(spark, d), _events(spark, d))
+
+
+def interviewer_calibration(spark: SparkSession, d: str) -> DataFrame:
+    return interviews.interviewer_calibration(_scorecards(spark, d))
+
+
+def stage_survival(spark: SparkSession, d: str, as_of: dt.datetime | str = aging.DEFAULT_AS_OF) -> DataFrame:
+    return aging.stage_survival(_events(spark, d), as_of)

@@ -1,4 +1,4 @@
-"""Fixed schemas of the five input tables, with their declared constraints.
+"""Fixed schemas of the input tables, with their declared constraints.
 
 Times and dates are kept as the exported text and parsed on use; the two numeric candidate
 fields are text as entered and are converted by the cleaner.
@@ -73,12 +73,16 @@ TALENT_MARKET_MAP = _schema(
     ("notes", S),
 )
 
+# The market map's role family of each role; a lookup table that is read where it is, not loaded.
+ROLE_FAMILIES = _schema(("role_name", S), ("role_family", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "job_roles": JOB_ROLES,
     "candidates": CANDIDATES,
     "stage_events": STAGE_EVENTS,
     "scorecards": SCORECARDS,
     "talent_market_map": TALENT_MARKET_MAP,
+    "role_families": ROLE_FAMILIES,
 }
 
 # Load order: parents before children.

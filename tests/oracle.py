@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("job_roles", "candidates", "stage_events", "scorecards", "talent_market_map")
+TABLES = ("job_roles", "candidates", "stage_events", "scorecards", "talent_market_map", "role_families")
 
 
 def duckdb_rows(folder: str, statement: str):

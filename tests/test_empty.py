@@ -3,6 +3,7 @@
 import pytest
 
 from hirepath.plans import jobs, reports
+from hirepath.sources.csv import write_csv
 from hirepath.sources.schemas import SCHEMAS
 
 from .rows import candidates, events
@@ -19,6 +20,8 @@ FIXED_ROWS = {
     "clean_funnel_metrics": 1,
     "market_map_issues": 5,
     "load_tables": 5,
+    "load_csv_exports": 5,
+    "daily_stage_occupancy": 940 * 6,
 }
 
 JOBS = [
@@ -32,7 +35,9 @@ JOBS = [
 def empty_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name, schema in SCHEMAS.items():
-        spark.createDataFrame([], schema).write.parquet(str(folder / f"{name}.parquet"))
+        table = spark.createDataFrame([], schema)
+        table.write.parquet(str(folder / f"{name}.parquet"))
+        write_csv(table, str(folder / f"{name}.csv"))
     return str(folder)
 
 
