@@ -77,7 +77,8 @@ def _candidate_counts(candidates: DataFrame, spec: FunnelSpec) -> DataFrame:
     )
 
 
-def _event_row_counts(events: DataFrame, spec: FunnelSpec) -> DataFrame:
+def _row_checks(spec: FunnelSpec) -> dict[str, F.Column]:
+    """The two checks of single events, by name."""
     entered = parse_time(F.col("entered_stage_at"))
     exited = parse_time(F.col("exited_stage_at"))
     date_issue = (
@@ -86,19 +87,31 @@ def _event_row_counts(events: DataFrame, spec: FunnelSpec) -> DataFrame:
         & ~F.col("stage_name").isin(*spec.terminal_stages)
         & (exited <= entered)
     )
-    # Rows that meet either check are few; copies of an event collapse before both are counted.
     checks = {"invalid_stage_labels": ~F.col("stage_name").isin(*spec.valid_labels), "stage_date_issues_exited_le_entered": date_issue}
-    flagged = events.select("event_id", *[F.coalesce(check, F.lit(False)).alias(name) for name, check in checks.items()])
+    return {name: F.coalesce(check, F.lit(False)) for name, check in checks.items()}
+
+
+def _event_row_counts(events: DataFrame, spec: FunnelSpec, rollup: DataFrame | None = None) -> DataFrame:
+    checks = _row_checks(spec)
+    if rollup is not None and set(checks) <= set(rollup.columns):
+        return rollup.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in checks])
+    # Rows that meet either check are few; copies of an event collapse before both are counted.
+    flagged = events.select("event_id", *[check.alias(name) for name, check in checks.items()])
     found = flagged.filter(" or ".join(checks)).groupBy("event_id").agg(*[F.max(name).alias(name) for name in checks])
     return found.agg(*[F.count_if(name).alias(name) for name in checks])
 
 
-def candidate_rollup(events: DataFrame, scorecards: DataFrame | None, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+def candidate_rollup(
+    events: DataFrame, scorecards: DataFrame | None, spec: FunnelSpec = DEFAULT_SPEC, log_is_distinct: bool = False
+) -> DataFrame:
     """One row per candidate of the log: funnel steps, exact-label flags, a stale-stay flag, and a scorecard flag.
 
     Repeated deliveries cannot change a flag, so the log is rolled up without de-duplication;
     both sides are reduced to one row per candidate before they meet, so the join is one-to-one.
+    Where ``log_is_distinct``, events can be counted in the same pass, so the rollup also has each
+    candidate's number of events that fail a check or carry the marker label.
     """
+    counted = {**_row_checks(spec), "marker_events": F.col("stage_name") == spec.invalid_marker} if log_is_distinct else {}
     flags = events.groupBy("candidate_id").agg(
         *step_flags(spec),
         *[
@@ -112,6 +125,7 @@ def candidate_rollup(events: DataFrame, scorecards: DataFrame | None, spec: Funn
             }.items()
         ],
         F.max(F.coalesce(stale_condition(spec), F.lit(False))).alias("has_stale"),
+        *[F.count_if(condition).alias(name) for name, condition in counted.items()],
     )
     if scorecards is None:
         return flags
@@ -185,7 +199,7 @@ def data_hygiene_report(
     """
     parts = [
         _check_rows(_candidate_counts(candidates, spec), CHECK_ORDER[:4]),
-        _check_rows(_event_row_counts(events, spec), CHECK_ORDER[4:6]),
+        _check_rows(_event_row_counts(events, spec, rollup), CHECK_ORDER[4:6]),
         _check_rows(_rollup_counts(rollup or candidate_rollup(events, scorecards, spec)), CHECK_ORDER[6:8]),
     ]
     report = parts[0]

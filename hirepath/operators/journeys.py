@@ -140,13 +140,17 @@ def _solve_chain(moves: DataFrame, spec: FunnelSpec) -> DataFrame:
 
 
 def panel_scorecard_coverage(events: DataFrame, scorecards: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per Panel candidate: distinct scorecards, interviewers, competencies and in-range scores."""
+    """Per Panel candidate: distinct scorecards, interviewers, competencies and in-range scores.
+
+    Competencies are a short vocabulary and are counted as a set; counting two columns' distinct values
+    would repeat every row.
+    """
     panel = events.filter(F.col("stage_name") == spec.panel_label).select("candidate_id").distinct()
     cards = scorecards.select("scorecard_id", "candidate_id", "interviewer_name", "competency", "score").join(panel, "candidate_id", "left_semi").distinct()
     coverage = cards.groupBy("candidate_id").agg(
         F.count(F.lit(1)).alias("n_scorecards"),
         F.count_distinct("interviewer_name").alias("n_interviewers"),
-        F.count_distinct("competency").alias("n_competencies"),
+        F.size(F.collect_set("competency")).cast("long").alias("n_competencies"),
         F.count_if(F.col("score").between(1, 5)).alias("n_scores"),
     )
     counts = ["n_scorecards", "n_interviewers", "n_competencies", "n_scores"]

@@ -77,7 +77,9 @@ def _stale_candidates(events: DataFrame, spec: FunnelSpec) -> DataFrame:
     return stale.agg(F.count_distinct("candidate_id").alias("stale_candidates_gt_7d"))
 
 
-def _invalid_marker(events: DataFrame, spec: FunnelSpec) -> DataFrame:
+def _invalid_marker(events: DataFrame, spec: FunnelSpec, rollup: DataFrame | None = None) -> DataFrame:
+    if rollup is not None and "marker_events" in rollup.columns:
+        return rollup.agg(F.coalesce(F.sum("marker_events"), F.lit(0)).alias("invalid_stage_events"))
     return events.agg(distinct_event_count(F.col("stage_name") == spec.invalid_marker).alias("invalid_stage_events"))
 
 
@@ -154,7 +156,7 @@ def kpi_summary(
                 "scorecard_completion_rate",
             ],
         ),
-        metric_rows(_invalid_marker(events, spec), ["invalid_stage_events"]),
+        metric_rows(_invalid_marker(events, spec, rollup), ["invalid_stage_events"]),
     ]
     out = rows[0]
     for part in rows[1:]:

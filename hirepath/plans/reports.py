@@ -36,8 +36,9 @@ def report_plans(
 ) -> list[tuple[str, DataFrame, bool]]:
     """(name, plan, small) of the six reports in export order; ``small`` reports fit one file.
 
-    ``rollup`` is the ``candidate_rollup`` that three of them share. ``log_is_distinct`` states that the event log holds no repeated rows, as a loaded table does,
-    so the aging reports skip their de-duplicating shuffle.
+    ``rollup`` is the ``candidate_rollup`` that three of them share. ``log_is_distinct`` states that the
+    event log holds no repeated rows, as a loaded table does, so the aging reports skip their
+    de-duplicating shuffle.
     """
     events, candidates = tables["stage_events"], tables["candidates"]
     return [
@@ -65,7 +66,8 @@ def export_reports(
     each replaces its previous copy, and the first report that fails stops the run, so it and the
     reports after it are not written. Returns (report, n_rows) for every report written.
     """
-    rollup = hygiene.candidate_rollup(tables["stage_events"], tables["scorecards"]).persist(StorageLevel.MEMORY_AND_DISK)
+    rollup = hygiene.candidate_rollup(tables["stage_events"], tables["scorecards"], log_is_distinct=log_is_distinct)
+    rollup.persist(StorageLevel.MEMORY_AND_DISK)
     plans = report_plans(tables, rollup, log_is_distinct)
     group = f"export-reports-{uuid.uuid4().hex[:8]}"
 

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from hirepath.operators.hygiene import candidate_rollup
 from hirepath.plans import jobs
+from hirepath.plans.loading import read_inputs
+from hirepath.plans.reports import report_plans
 
 from .conftest import data_dir
 
@@ -48,6 +51,22 @@ def test_weekly_counts_do_not_expand_rows(spark):
     assert "count(distinct" not in text
 
 
+def test_coverage_does_not_repeat_scorecards(spark):
+    assert "Expand" not in plan(spark, "panel_scorecard_coverage")
+
+
+def test_exported_reports_scan_the_log_four_times(spark):
+    tables = read_inputs(spark, data_dir("sf0.001"))
+    rollup = candidate_rollup(tables["stage_events"], tables["scorecards"], log_is_distinct=True).persist()
+    scans = 1  # the rollup's own
+    for _, report, _ in report_plans(tables, rollup, log_is_distinct=True):
+        leaves = report._jdf.queryExecution().withCachedData().collectLeaves()
+        texts = [leaves.apply(i).toString() for i in range(leaves.size())]
+        scans += sum("recorded_at" in text and not text.startswith("InMemoryRelation") for text in texts)
+    rollup.unpersist()
+    assert scans == 4
+
+
 def test_stale_threshold_is_applied_before_the_first_shuffle(spark):
     text = plan(spark, "stale_stays_by_owner")
     scan_side = text[text.rindex("Exchange") :]
