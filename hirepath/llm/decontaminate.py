@@ -3,7 +3,7 @@
 Spaced seeds are fixed masks over consecutive words that ignore some positions, so two passages
 that differ only there still have equal hashes. Every document position is hashed under every mask
 and joined with the hashes of the benchmark. Around each hit the two texts are laid side by side
-and the best stretch is kept if it is long enough and enough of its words agree.
+and a stretch is kept if it is long enough and enough of its words agree.
 """
 
 from __future__ import annotations
@@ -27,6 +27,27 @@ OVERLAP = "item_id long, start int, words int, agreement double"
 _words = re.compile(r"\w+").findall
 
 
+def _stretches(same: np.ndarray, min_agreement: float, whole: bool) -> Iterator[tuple[int, int]]:
+    """Where two texts laid side by side may share a passage, the closest one first.
+
+    At least one word agrees. Words outside the first and the last agreeing one count only if the
+    ``whole`` item is there, as elsewhere they can't be told from the text around the passage.
+    """
+    # The stretch with most agreeing words, where a replaced word costs four agreeing ones.
+    sums = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
+    end = int((sums - np.minimum.accumulate(sums)).argmax())
+    yield int(sums[: end + 1].argmin()), end
+    # The longest stretch between two agreeing words in which enough words agree.
+    at = np.flatnonzero(same)
+    over = np.arange(len(at)) - min_agreement * at
+    most = np.maximum.accumulate((over + 1 - min_agreement)[::-1])
+    last = len(at) - 1 - np.searchsorted(most, over - 1e-9)
+    first = int((at[last] - at).argmax())
+    yield int(at[first]), int(at[last[first]]) + 1
+    if whole:
+        yield 0, len(same)
+
+
 class SeedIndex:
     """The spaced-seed hashes of a block of benchmark items, by mask."""
 
@@ -79,15 +100,14 @@ class SeedIndex:
         words = self.items[item][1]
         low, high = max(0, -shift), min(len(words), len(ids) - shift)
         same = words[low:high] == ids[low + shift : high + shift]
-        # The stretch with most agreeing words, where a replaced word costs four agreeing ones.
-        sums = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
-        gains = sums - np.minimum.accumulate(sums)
-        end = int(gains.argmax())
-        start = int(sums[: end + 1].argmin()) if end else 0
-        agreement = float(same[start:end].mean()) if end > start else 0.0
-        if end - start < min(self.min_words, len(words)) or agreement < self.min_agreement:
+        least = min(self.min_words, len(words))
+        if same.sum() < self.min_agreement * least:
             return None
-        return low + shift + start, end - start, agreement
+        for start, end in _stretches(same, self.min_agreement, len(same) == len(words)):
+            agreement = float(same[start:end].mean())
+            if end - start >= least and agreement >= self.min_agreement:
+                return low + shift + start, end - start, agreement
+        return None
 
 
 def seed_indexes(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Iterator[SeedIndex]:

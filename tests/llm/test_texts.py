@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -76,6 +77,26 @@ def test_replaced_words_do_not_hide_a_passage():
     assert index.overlaps("word1 word2 and nothing else of it") == [] == index.overlaps(None)
 
 
+def test_passages_are_found_wherever_words_are_replaced():
+    for n, replaced in ((14, 2), (15, 1), (18, 2), (20, 2)):
+        item = [f"word{i}" for i in range(n)]
+        index = SeedIndex([(7, item)])
+        for places in combinations(range(n), replaced):
+            changed = ["other" if i in places else word for i, word in enumerate(item)]
+            same = np.array([word != "other" for word in changed])
+            # Words are laid side by side as they are after any hit.
+            ids = np.array([0, *np.where(same, index.items[0][1], 0), 0])
+            start, words, agreement = index._verify(ids, 0, 1)
+            assert words >= 13 and agreement == same[start - 1 : start - 1 + words].mean() >= 0.8
+    assert SeedIndex([(7, item)]).overlaps(" ".join(["x", *item[:3], "y", *item[4:16], "y", *item[17:], "x"])) == [(7, 1, 20, 0.9)]
+
+
+def test_twelve_words_of_a_longer_passage_are_not_enough():
+    item = [f"word{i}" for i in range(30)]
+    for start in range(19):
+        assert SeedIndex([(7, item)]).overlaps(" ".join(["x"] * 9 + item[start : start + 12] + ["x"] * 30)) == []
+
+
 def test_language_of_short_and_empty_texts():
     matcher = ProfileMatcher({"x": gram_counts("aba aba")[0].tolist(), "y": gram_counts("zuz zuz")[0].tolist()})
     assert matcher.match("ABA!")[0] == "x" and matcher.match("12 34") == matcher.match(None) == ("und", 0.0)
