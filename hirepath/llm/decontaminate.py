@@ -53,20 +53,21 @@ class SeedIndex:
 
     def __init__(self, items: list[tuple[int, list[str]]], masks: tuple[str, ...] = MASKS, min_words: int = MIN_WORDS, min_agreement: float = MIN_AGREEMENT):
         self.min_words, self.min_agreement = min_words, min_agreement
-        self.span = len(masks[0])
-        self.picks = [np.flatnonzero(np.array(list(mask)) == "1") for mask in masks]
         self.vocabulary = {word: i + 1 for i, word in enumerate(sorted({w for _, words in items for w in words}))}
         self.items = [(item_id, np.array([self.vocabulary[w] for w in words], "int64")) for item_id, words in items]
         self.seeds = []
-        for pick in self.picks:
-            places = defaultdict(list)
+        # Items shorter than a mask are hashed as a whole, so only exact copies are found.
+        short = sorted({len(ids) for _, ids in self.items if len(ids) < len(masks[0])})
+        for mask in (*masks, *("1" * n for n in short)):
+            span, pick, places = len(mask), np.flatnonzero(np.array(list(mask)) == "1"), defaultdict(list)
             for item, (_, ids) in enumerate(self.items):
-                for at, seed in enumerate(self._hashes(ids, pick).tolist()):
-                    places[seed].append((item, at))
-            self.seeds.append((np.array(sorted(places), "uint64"), dict(places)))
+                if len(ids) == span or len(ids) > span == len(masks[0]):
+                    for at, seed in enumerate(self._hashes(ids, pick, span).tolist()):
+                        places[seed].append((item, at))
+            self.seeds.append((span, pick, np.array(sorted(places), "uint64"), dict(places)))
 
-    def _hashes(self, ids: np.ndarray, pick: np.ndarray) -> np.ndarray:
-        n, out = max(0, len(ids) - self.span + 1), np.uint64(0)
+    def _hashes(self, ids: np.ndarray, pick: np.ndarray, span: int) -> np.ndarray:
+        n, out = max(0, len(ids) - span + 1), np.uint64(0)
         for offset in pick:
             out = (out ^ ids[offset : offset + n].astype("uint64")) * np.uint64(0x9E3779B97F4A7C15)
             out ^= out >> np.uint64(29)
@@ -76,17 +77,16 @@ class SeedIndex:
         """For each item found in the text the first verified overlap: item, start, words, agreement."""
         get = self.vocabulary.get
         ids = np.array([get(word, 0) for word in _words((text or "").lower())], "int64")
-        known = np.concatenate([[0], np.cumsum(ids > 0)])
-        if len(ids) < self.span or known[-1] < self.span // 2:
-            return []
         diagonals = set()
-        for pick, (seeds, places) in zip(self.picks, self.seeds, strict=True):
+        for span, pick, seeds, places in self.seeds:
+            n = len(ids) - span + 1
+            if n < 1 or not len(seeds):
+                continue
             # A seed can only hit where all the words it looks at occur in the benchmark.
-            n = len(ids) - self.span + 1
             at = np.flatnonzero(np.logical_and.reduce([ids[offset : offset + n] > 0 for offset in pick]))
-            if not len(at) or not len(seeds):
+            if not len(at):
                 continue
-            hashes = self._hashes(ids, pick)[at]
+            hashes = self._hashes(ids, pick, span)[at]
             hit = seeds[np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)] == hashes
             for here, seed in zip(at[hit].tolist(), hashes[hit].tolist(), strict=True):
                 diagonals.update((item, here - there) for item, there in places[seed])
@@ -111,14 +111,11 @@ class SeedIndex:
 
 
 def seed_indexes(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Iterator[SeedIndex]:
-    """The benchmark as indexes of at most ``BLOCK_WORDS`` words (or one longer item) each.
-
-    Items with fewer words than a mask has positions say too little to be searched for.
-    """
+    """The benchmark as indexes of at most ``BLOCK_WORDS`` words (or one longer item) each."""
     block, size = [], 0
     for row in benchmark.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna().toLocalIterator():
         words = _words(row.text.lower())
-        if len(words) < len(MASKS[0]):
+        if not words:
             continue
         if block and size + len(words) > BLOCK_WORDS:
             yield SeedIndex(block)

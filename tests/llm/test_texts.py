@@ -97,6 +97,12 @@ def test_twelve_words_of_a_longer_passage_are_not_enough():
         assert SeedIndex([(7, item)]).overlaps(" ".join(["x"] * 9 + item[start : start + 12] + ["x"] * 30)) == []
 
 
+def test_short_passages_are_found_if_copied_exactly():
+    index = SeedIndex([(1, ["who", "wrote", "it"]), (2, ["seven", "words", "are", "less", "than", "a", "mask"]), (3, [f"word{i}" for i in range(8)])])
+    assert index.overlaps("Who wrote it? Seven words are less than a mask.") == [(1, 0, 3, 1.0), (2, 3, 7, 1.0)]
+    assert index.overlaps("who wrote them") == index.overlaps("seven words are more than a mask") == index.overlaps("it") == []
+
+
 def test_language_of_short_and_empty_texts():
     matcher = ProfileMatcher({"x": gram_counts("aba aba")[0].tolist(), "y": gram_counts("zuz zuz")[0].tolist()})
     assert matcher.match("ABA!")[0] == "x" and matcher.match("12 34") == matcher.match(None) == ("und", 0.0)
