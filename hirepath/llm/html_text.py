@@ -26,8 +26,11 @@ SAMPLE_PAGES = 300  # pages whose sentences fill the training pages
 SAMPLE_CHARS = 50_000  # longest of these pages
 TRAINING_PAGES = 2500
 
+# A head needs no end tag: of what may stand in it only the title has text outside the elements left out
+# anyway. A title without an end tag ends at the next tag, and a self-closed svg is empty.
 _PARTS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|object|head|select|textarea|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<title\b[^>]*>(?:(?:[^<]|<(?!/?(?:title|head|body|meta|link|base|script|style|svg)\b))*+</title\s*>|[^<]*)"
+    r"|<(?!svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>)(?P<raw>script|style|noscript|template|svg|iframe|object|select|textarea|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -79,7 +82,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
                 if path[i][0] == tag:
                     del path[i:]
                     break
-        elif tag not in VOID and not match["attributes"].endswith("/"):
+        elif tag not in VOID and tag != "head" and not match["attributes"].endswith("/"):
             while path and path[-1][0] in CLOSES.get(tag, ()):
                 path.pop()
             names = [part.lower() for group in _NAMES.findall(match["attributes"]) for part in _NAME_PARTS.findall("".join(group))]

@@ -116,3 +116,15 @@ def test_toxicity_scores_texts_without_words():
 def test_blocks_of_broken_pages():
     assert [text for _, text, _ in html_text.blocks("<p>a &amp; <b>b<p>c<script>x</p></script> d<")] == ["a & b", "c", "d<"]
     assert html_text.blocks("") == []
+
+
+def test_text_after_an_unclosed_head_or_an_empty_drawing_stays():
+    def texts(page):
+        return [(path, text) for path, text, _ in html_text.blocks(page)]
+
+    for title in ("<title>t</title>", "<title>t <b>u</b></title>", "<title>t"):
+        for end in ("", "</head>", "<body>", "</head><body>"):
+            body = ("<body>",) * ("<body>" in end)
+            page = f"<head><meta charset=utf-8>{title}<style>s</style><script>'</head>'</script>{end}<p>a<p>b"
+            assert texts(page) == [((*body, "<p>"), "a"), ((*body, "<p>"), "b")]
+    assert texts("<p>a</p><svg class='x>' /><p>b</p><svg><title>t</title><path d='m'/></svg><p>c") == [(("<p>",), x) for x in "abc"]
