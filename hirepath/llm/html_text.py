@@ -119,8 +119,6 @@ class Features:
         for page in pages:
             for i, (path, text, linked) in enumerate(page):
                 words = text.lower().split()
-                # All words of a short block, and of a long one the same number from all over it.
-                words = words[:: max(1, len(words) // 16)]
                 for prefix, names in (("", path), ("=", words)):
                     buckets.extend([self.bucket(prefix + name) for name in names])
                     owners.extend([n] * len(names))

@@ -128,3 +128,11 @@ def test_text_after_an_unclosed_head_or_an_empty_drawing_stays():
             page = f"<head><meta charset=utf-8>{title}<style>s</style><script>'</head>'</script>{end}<p>a<p>b"
             assert texts(page) == [((*body, "<p>"), "a"), ((*body, "<p>"), "b")]
     assert texts("<p>a</p><svg class='x>' /><p>b</p><svg><title>t</title><path d='m'/></svg><p>c") == [(("<p>",), x) for x in "abc"]
+
+
+def test_every_word_of_a_long_block_is_read():
+    words = [f"word{i}" for i in range(100)]
+    features = html_text.Features()
+    buckets, _, weights, _ = features.of([[(("<p>",), " ".join(words), 0.0)]])
+    assert buckets.tolist() == [features.bucket("<p>"), *[features.bucket(f"={word}") for word in words]]
+    assert np.isclose(weights[1:].sum(), 1)
