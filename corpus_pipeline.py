@@ -27,9 +27,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, that with the smallest id; null ids come last.
+
+    Ids may repeat, so every row gets a number, which is written with it to stay the same.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = simhash.near_duplicates(rows, id_col="__row").select(F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(F.min(order).alias("first")).select("first.__row")
+    others = groups.select("__row").join(first, "__row", "left_anti")
+    return rows.join(others, "__row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -46,3 +46,11 @@ def test_pipeline_stages_keep_columns_and_accept_empty_tables(spark, docs):
             assert stage(spark, table, folder).columns == table.columns
             stage(spark, table, folder).collect()
         corpus_pipeline.STAGES[-1][1](spark, table, folder).collect()
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    a, b, c = ("".join(f"{letter}{i} " for i in range(50)) for letter in "abc")
+    rows = [(5, a), (5, a), (None, a), (2, b), (7, b), (7, c), (None, "only one"), (None, "only one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, a), (2, b), (7, c), (None, "only one")], key=str)
