@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from hirepath.llm import html_text, language, pseudo_likelihood, repeats, simhash, toxicity
 from hirepath.llm.decontaminate import contaminated_documents
+from hirepath.llm.hard_negatives import hard_negatives
+from hirepath.llm.inner_products import top_inner_products
 from hirepath.llm.packing import pack_documents
 from hirepath.llm.token_counts import count_tokens
+from hirepath.llm.vectors import steps
+from hirepath.llm.whitening import whiten
 from hirepath.sources.tables import table_path
 
 
@@ -86,3 +90,32 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The number of tokens of every document."""
     return count_tokens(_read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def hard_negatives_of_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for one vector in fifty, over scores in whole steps of 1/256 a component.
+
+    One vector in seven gets the next label, as if mislabelled, so that copies of an anchor turn up among
+    its candidates.
+    """
+    vectors = _read(spark, folder, "embeddings")
+    label = F.when(F.pmod("vec_id", F.lit(7)) == 0, F.pmod(F.col("label") + 1, F.lit(10))).otherwise(F.col("label"))
+    rows = vectors.select("vec_id", label.alias("label"), steps(F.col("embedding"), 256).alias("embedding"))
+    found = hard_negatives(rows.filter(F.pmod("vec_id", F.lit(50)) == 0), rows)
+    return found.withColumns({score: F.col(score).cast("long") for score in ("positive_score", "negative_score")})
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of one vector in fifty, over scores in whole steps of 1/256 a component."""
+    rows = _read(spark, folder, "embeddings").select("vec_id", steps(F.col("embedding"), 256).alias("embedding"))
+    found = top_inner_products(rows.filter(F.pmod("vec_id", F.lit(50)) == 0), rows)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors whitened along 16 components, over whole steps of 1/64 a component.
+
+    The steps are moved far from zero, where only a centred fit keeps its accuracy.
+    """
+    moved = F.transform(steps(F.col("embedding"), 64), lambda step: step + 1_000_000)
+    return whiten(_read(spark, folder, "embeddings").select("vec_id", moved.alias("embedding")))
