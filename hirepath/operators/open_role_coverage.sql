@@ -13,7 +13,8 @@ p AS (
 ),
 g AS (
   SELECT role_name, count(*) AS n_candidates,
-    count(*) FILTER (WHERE latest_stage IN ('Sourced')) AS at_sourced, count(*) FILTER (WHERE latest_stage IN ('Contacted')) AS at_contacted, count(*) FILTER (WHERE latest_stage IN ('Recruiter Screen')) AS at_screen, count(*) FILTER (WHERE latest_stage IN ('Hiring Manager','Panel')) AS at_interview, count(*) FILTER (WHERE latest_stage IN ('Offer')) AS at_offer, count(*) FILTER (WHERE latest_stage IN ('Hired')) AS at_hired,
+    count(*) FILTER (WHERE latest_stage IN ('Sourced')) AS at_sourced, count(*) FILTER (WHERE latest_stage IN ('Contacted')) AS at_contacted, count(*) FILTER (WHERE latest_stage IN ('Recruiter Screen')) AS at_screen, count(*) FILTER (WHERE latest_stage IN ('Hiring Manager','Panel')) AS at_interview, count(*) FILTER (WHERE latest_stage IN ('Offer')) AS at_offer, count(*) FILTER (WHERE latest_stage IN ('Hired')) AS at_hired, count(*) FILTER (WHERE latest_stage IN ('Rejected')) AS at_rejected, count(*) FILTER (WHERE latest_stage IN ('Withdrawn')) AS at_withdrawn,
+    count(*) FILTER (WHERE latest_stage NOT IN ('Sourced','Contacted','Recruiter Screen','Hiring Manager','Panel','Offer','Hired','Rejected','Withdrawn')) AS at_other,
     count(*) FILTER (WHERE latest_stage IS NULL) AS no_stays
   FROM p GROUP BY role_name
 ),
@@ -26,6 +27,6 @@ o AS (
 SELECT o.role_name, CAST(o.openings AS BIGINT) AS openings, CAST(o.open_openings AS BIGINT) AS open_openings,
        CAST(o.open_headcount AS BIGINT) AS open_headcount,
        CAST(coalesce(g.n_candidates, 0) AS BIGINT) AS n_candidates,
-       CAST(coalesce(g.at_sourced, 0) AS BIGINT) AS at_sourced, CAST(coalesce(g.at_contacted, 0) AS BIGINT) AS at_contacted, CAST(coalesce(g.at_screen, 0) AS BIGINT) AS at_screen, CAST(coalesce(g.at_interview, 0) AS BIGINT) AS at_interview, CAST(coalesce(g.at_offer, 0) AS BIGINT) AS at_offer, CAST(coalesce(g.at_hired, 0) AS BIGINT) AS at_hired,
+       CAST(coalesce(g.at_sourced, 0) AS BIGINT) AS at_sourced, CAST(coalesce(g.at_contacted, 0) AS BIGINT) AS at_contacted, CAST(coalesce(g.at_screen, 0) AS BIGINT) AS at_screen, CAST(coalesce(g.at_interview, 0) AS BIGINT) AS at_interview, CAST(coalesce(g.at_offer, 0) AS BIGINT) AS at_offer, CAST(coalesce(g.at_hired, 0) AS BIGINT) AS at_hired, CAST(coalesce(g.at_rejected, 0) AS BIGINT) AS at_rejected, CAST(coalesce(g.at_withdrawn, 0) AS BIGINT) AS at_withdrawn, CAST(coalesce(g.at_other, 0) AS BIGINT) AS at_other,
        CAST(coalesce(g.no_stays, 0) AS BIGINT) AS no_stays
 FROM o LEFT JOIN g ON g.role_name = o.role_name ORDER BY o.role_name

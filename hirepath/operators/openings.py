@@ -10,7 +10,7 @@ from hirepath.operators.events import latest_stage
 from hirepath.operators.journeys import stage_to_hire_probability
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 
-COVERAGE_STEPS = ("sourced", "contacted", "screen", "interview", "offer", "hired")
+COVERAGE_STEPS = ("sourced", "contacted", "screen", "interview", "offer", "hired", "rejected", "withdrawn")
 
 
 def _openings(roles: DataFrame) -> DataFrame:
@@ -29,8 +29,8 @@ def open_role_coverage(roles: DataFrame, candidates: DataFrame, events: DataFram
     Role names are compared after stripping white space, on both sides. ``open_openings`` counts
     openings whose status is exactly 'Open' and ``open_headcount`` sums their headcount (NULL as
     0). ``n_candidates`` counts candidates targeting the role; ``at_<step>`` counts those whose
-    latest stay (by the rule of ``sync_current_stage``) carries a label of that step, and
-    ``no_stays`` those without any stay. Candidates are counted per (role, step) before they
+    latest stay (by the rule of ``sync_current_stage``) carries a label of that step, ``at_other``
+    those where it carries any other label, and ``no_stays`` those without any stay, so these add up. Candidates are counted per (role, step) before they
     meet the openings, so the join moves a few rows per role.
     """
     step = F.lit(None).cast("string")
@@ -42,9 +42,10 @@ def open_role_coverage(roles: DataFrame, candidates: DataFrame, events: DataFram
     per_role = placed.groupBy("role_name").agg(
         F.count(F.lit(1)).alias("n_candidates"),
         *[F.count_if(F.col("step") == s).alias(f"at_{s}") for s in COVERAGE_STEPS],
+        F.count_if(F.col("latest_stage").isNotNull() & F.col("step").isNull()).alias("at_other"),
         F.count_if(F.col("latest_stage").isNull()).alias("no_stays"),
     )
-    counts = ["n_candidates", *[f"at_{s}" for s in COVERAGE_STEPS], "no_stays"]
+    counts = ["n_candidates", *[f"at_{s}" for s in COVERAGE_STEPS], "at_other", "no_stays"]
     joined = _openings(roles).join(per_role, "role_name", "left").fillna(0, counts)
     return joined.select("role_name", "openings", "open_openings", "open_headcount", *counts).orderBy("role_name")
 

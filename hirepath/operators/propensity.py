@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirepath.functions import duration_seconds, parse_time, plain_number, seconds_to_days, strip_text
+from hirepath.session import new_run_folder
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 
 PROFILE = ["years_experience", "has_years", "log_compensation", "has_compensation"]
@@ -75,14 +76,21 @@ def part_way(found: DataFrame) -> DataFrame:
 
 
 def fit_hire_model(examples: DataFrame) -> PipelineModel:
-    """Fit the model on finished cases seen part-way."""
-    return Pipeline(
+    """Fit the model on finished cases seen part-way.
+
+    It is stored and read back without its training summary, which refers to the session and may keep
+    the model from being sent to the executors.
+    """
+    folder = new_run_folder(examples.sparkSession, "hire-model")
+    fitted = Pipeline(
         stages=[
             FeatureHasher(inputCols=["channel"], outputCol="channel_vector", numFeatures=CHANNEL_BUCKETS),
             VectorAssembler(inputCols=["reached", "days", *PROFILE, "channel_vector"], outputCol="features"),
             LogisticRegression(maxIter=50, regParam=0.01),
         ]
     ).fit(examples)
+    fitted.write().save(folder)
+    return PipelineModel.load(folder)
 
 
 def score(model: PipelineModel, seen: DataFrame) -> DataFrame:

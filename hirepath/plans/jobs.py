@@ -351,8 +351,15 @@ GROUP BY c.source_channel
 """
 
 
-def run_sql(spark: SparkSession, d: str, statement: str = EXAMPLE_STATEMENT) -> DataFrame:
-    return reports.run_sql(spark, statement, loading.read_inputs(spark, d))
+def run_sql(spark: SparkSession, d: str, statement: str = EXAMPLE_STATEMENT, warehouse: str | None = None) -> DataFrame:
+    """Run a statement, or a ``.sql`` file, over the tables of the last complete load in ``warehouse``.
+
+    Without a warehouse, the tables in ``d`` are loaded into a new one first, repeated events once.
+    """
+    if warehouse is None:
+        warehouse = os.path.join(new_run_folder(spark, "run_sql"), "warehouse")
+        loading.load_tables(spark, loading.read_inputs(spark, d), warehouse, strict=False)
+    return reports.run_sql(spark, statement, {name: loading.read_loaded(spark, warehouse, name) for name in TABLE_NAMES})
 
 
 def sync_current_stage(spark: SparkSession, d: str) -> DataFrame:

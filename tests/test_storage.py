@@ -53,3 +53,26 @@ def test_own_sql_file_runs(spark, tmp_path):
     statement.write_text("SELECT count(*) AS n FROM candidates;")
     run_job(spark, "run_sql", data_dir("sf0.001"), str(tmp_path / "out"), options={"statement": str(statement)})
     assert spark.read.parquet(str(tmp_path / "out")).first().n == read_table(spark, data_dir("sf0.001"), "candidates").count()
+
+
+def test_two_loads_leave_one_copy(spark, tmp_path):
+    folder, warehouse = data_dir("odd"), str(tmp_path / "warehouse")
+    first = jobs.load_tables(spark, folder, warehouse, strict=False).collect()
+    held = spark.read.parquet(f"{warehouse}/*/stage_events").count()
+    assert jobs.load_tables(spark, folder, warehouse, strict=False).collect() == first
+    assert spark.read.parquet(f"{warehouse}/*/stage_events").count() == held == {r.table_name: r.rows_written for r in first}["stage_events"]
+    assert {r.table_name: r.rows_read for r in first}["stage_events"] == read_table(spark, folder, "stage_events").count() > held
+
+
+def test_sql_reads_the_last_load_and_counts_repeated_events_once(spark, tmp_path):
+    folder, warehouse, statement = data_dir("odd"), str(tmp_path / "warehouse"), "SELECT count(*) AS n FROM stage_events"
+    distinct = read_table(spark, folder, "stage_events").distinct().count()
+    assert jobs.run_sql(spark, folder, statement).first().n == distinct
+    jobs.load_tables(spark, data_dir("sf0.001"), warehouse, strict=False)
+    other = jobs.run_sql(spark, folder, statement, warehouse).first().n
+    assert other == read_table(spark, data_dir("sf0.001"), "stage_events").distinct().count() != distinct
+
+
+def test_hire_model_scores_after_an_export_in_the_same_session(spark, tmp_path):
+    jobs.export_clean(spark, data_dir("sf0.001"), str(tmp_path / "clean"))
+    assert jobs.hire_propensity_model(spark, data_dir("sf0.001")).count() > 0
