@@ -88,10 +88,10 @@ class ProfileMatcher:
         for k, lang in enumerate(self.langs):
             self.ranks[np.searchsorted(self.codes, profiles[lang]), k] = np.arange(len(profiles[lang]))
 
-    def match(self, text: str | None) -> tuple[str, float]:
+    def match(self, text: str | None) -> tuple[str | None, float]:
         codes, counts = gram_counts(text or "")
         if not len(codes) or not self.langs:
-            return UNDETERMINED, 0.0
+            return None if len(codes) else UNDETERMINED, 0.0
         top = codes[np.argsort(-counts, kind="stable")[: self.size]]
         at = np.searchsorted(self.codes, top)
         at[self.codes[np.minimum(at, len(self.codes) - 1)] != top] = len(self.codes)
@@ -105,7 +105,7 @@ def language(text: Column, profiles: dict[str, list[int]]) -> Column:
     """A struct of ``lang_pred`` and ``score``: 1 less the distance as a share of the largest one.
 
     A text that is null or has no letter is ``und`` with score 0. Of equally near profiles the
-    first by name is taken.
+    first by name is taken. Without any profile the language of other texts is null.
     """
 
     @F.pandas_udf("lang_pred string, score double")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 GROUP_PIECES = 16_384
+# White space too long for the pattern above, which looks back over all of it.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(2)
@@ -35,6 +38,18 @@ def encoding(rank_file: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(vocabulary, text: str) -> list[int]:
+    """The ids of a text; its end-of-text strings are one token each."""
+    ids, at = [], 0
+    for space in _LONG_SPACE.finditer(text):
+        # The last character of white space belongs to the word after it, if there is one.
+        end = space.end() - (space.end() < len(text) and not text.startswith(END_OF_TEXT, space.end()))
+        ids += vocabulary.encode(text[at : space.start()], allowed_special="all")
+        ids += vocabulary._encode_single_piece(text[space.start() : end])
+        at = end
+    return ids + vocabulary.encode(text[at:], allowed_special="all")
+
+
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the offset in it of each size; no size may exceed ``capacity``."""
     n = len(sizes)
@@ -64,11 +79,11 @@ def token_pieces(docs: DataFrame, rank_file: str, length: int, end_id: int, with
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoding(rank_file).encode
+        vocabulary = encoding(rank_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encode(text, allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(vocabulary, text), end_id], "<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start : start + length]
                     row = (doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids))

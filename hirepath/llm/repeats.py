@@ -28,6 +28,7 @@ LENGTH = 100
 RUN = 24  # bytes of an anchor
 FREQUENT = 10_000  # anchors with more segments are gathered string by string instead
 STRETCH = 1 << 26  # bytes of one text looked at together
+REMEMBERED = 1 << 17  # segments a task keeps in mind to send copies of them only once
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -177,8 +178,17 @@ def _first_occurrences(keyed: DataFrame, repeated: DataFrame, text_col: str) ->
     """
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sent = {}
         for batch in batches:
             rows = []
+
+            def add(anchor: int, content: bytes, doc_id: int, start: int) -> None:
+                if sent.get(content, (doc_id, start + 1)) > (doc_id, start):
+                    sent[content] = doc_id, start
+                    rows.append((anchor, content, doc_id, start))
+
+            if len(sent) > REMEMBERED:
+                sent.clear()
             for doc_id, text, found in zip(batch["__id"], batch[text_col], batch["__segments"], strict=True):
                 text = (text or "").encode()
                 anchors = dict(zip(*(part.tolist() for part in segments(text)[1::-1]), strict=True))
@@ -187,13 +197,10 @@ def _first_occurrences(keyed: DataFrame, repeated: DataFrame, text_col: str) ->
                     if place < 0:
                         for at in range(start, start + width):
                             string = text[at : at + LENGTH]
-                            rows.append((xxhash.xxh64_intdigest(string) - (1 << 63), string, doc_id, at))
-                    elif start in anchors:
-                        rows.append((anchors[start], text[start : start + width + LENGTH - 1], doc_id, start))
-            # Where rows share an id, places in one text may lie beyond the end of another.
-            rows = [row for row in rows if len(row[1]) >= LENGTH]
-            found = pd.DataFrame(rows, columns=["anchor", "content", "doc_id", "start"])
-            yield found.sort_values(["doc_id", "start"]).drop_duplicates(["anchor", "content"])
+                            add(xxhash.xxh64_intdigest(string) - (1 << 63), string, doc_id, at)
+                    else:
+                        add(anchors[start], text[start : start + width + LENGTH - 1], doc_id, start)
+            yield pd.DataFrame(rows, columns=["anchor", "content", "doc_id", "start"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -245,13 +252,29 @@ def _kept(texts: pd.Series, repeated: pd.Series, firsts: pd.Series) -> pd.DataFr
     return pd.DataFrame(out, columns=["kept", "spans"])
 
 
+def _numbered(docs: DataFrame, id_col: str) -> DataFrame:
+    """Add ``__id``, a number of each row's own in the order of the ids: the id itself where ids are unique.
+
+    Otherwise the rows are put in order and numbered; those without an id come last. Numbers are written
+    with the rows to stay the same.
+    """
+    own = F.col(id_col).cast("long")
+    if docs.groupBy(own.alias("id")).count().filter("count > 1 OR id IS NULL").isEmpty():
+        return docs.withColumn("__id", own)
+    # A random number lets rows of one id go to several tasks.
+    order = [own.asc_nulls_last(), F.col("__random")]
+    ordered = docs.withColumn("__random", F.rand(1)).repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ordered.withColumn("__id", F.monotonically_increasing_id()).drop("__random"), "numbered-rows")
+
+
 def without_repeats(docs: DataFrame, result: str = "unrepeated", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add a struct of the bytes that are ``kept`` and the ``spans`` (start, end) that were removed.
 
     All columns and rows stay. Texts under 100 bytes and null texts (which count as empty) lose
-    nothing. Ids should be unique: rows that share one, or have none, count as a single document.
+    nothing. Every row is a document of its own: rows that share an id stand in any order, rows without
+    one after all others.
     """
-    keyed = docs.withColumn("__id", F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))))
+    keyed = _numbered(docs, id_col)
     text = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
     repeated = _repeated_segments(keyed.select(F.col("__id").alias("doc_id"), text.alias("text")))
     found = repeated.join(_first_occurrences(keyed, repeated, text_col), "__id", "left")

@@ -1,6 +1,7 @@
 """Operators on small tables with nulls, copies and columns of clashing names."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,3 +55,47 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(5, a), (2, b), (7, c), (None, "only one")], key=str)
+
+
+def without_repeated_strings(texts, length=100):
+    """Each text without the bytes that strings of 100 bytes seen before cover."""
+    seen, out = set(), []
+    for text in texts:
+        cut = bytearray(len(text))
+        for i in range(len(text) - length + 1):
+            if text[i : i + length] in seen:
+                cut[i : i + length] = b"\1" * length
+            seen.add(text[i : i + length])
+        out.append(bytes(char for char, gone in zip(text, cut, strict=True) if not gone))
+    return out
+
+
+@pytest.mark.parametrize("frequent", [3, 10_000])
+def test_removed_passages_equal_a_plain_search(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
+    draw = random.Random(frequent)
+    passages = ["".join(draw.choices("ab é", k=draw.randrange(50, 400))) for _ in range(6)]
+    texts = ["".join(draw.choice([*passages, "".join(draw.choices("cdef ", k=90))]) for _ in range(draw.randrange(5))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    found = {r.doc_id: bytes(r.unrepeated.kept) for r in repeats.without_repeats(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == without_repeated_strings([text.encode() for text in texts])
+
+
+def test_rows_that_share_an_id_or_have_none_lose_only_repeated_text(spark):
+    own = ["".join(random.Random(i).choices("abcdefgh ", k=600)) for i in range(6)]
+    rows = [(1, own[0]), (1, own[1]), (2, own[1]), (None, own[2]), (None, own[3] + own[0]), (None, own[3] + own[4]), (7, own[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = docs.select("*", F.lit("en").alias("lang"), F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars"))
+    kept = sorted(bytes(r.unrepeated.kept).decode() for r in repeats.without_repeats(docs).collect())
+    either = ["", *own[:3], own[5]]
+    assert kept in (sorted([*either, own[3], own[4]]), sorted([*either, own[3] + own[4], ""]))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert sorted(r.text for r in cut) == [text for text in kept if text]
+
+
+@pytest.mark.parametrize("labelled", [None, "en"])
+def test_documents_without_language_labels_stay(spark, labelled):
+    # Made-up sentences, of which at most the English one has a label.
+    texts = ["The cat sat on the mat.", "Der Hund lief durch den Wald.", "Кошка спит", "猫", "12 - 34", "", None]
+    docs = spark.createDataFrame([(i, t, labelled if i == 0 else None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == [0, 1, 2, 3]

@@ -35,6 +35,15 @@ def test_packing_vocabulary_gives_the_same_ids():
         assert encoding.encode(text, allowed_special="all") == model.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_stretches_are_packed_with_the_library_s_ids():
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabulary, model = packing.encoding(os.path.join(folder, "byte_bpe_50k.tiktoken")), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    n = 2_000_000
+    texts = [" " * n, "x" + " " * n + "y", "a\n" + "\n" * n + "\nb", " \t" * (n // 2) + "<|endoftext|>" + " " * 20_000 + ".", "e" * n, "\u3000" * 20_000 + "1"]
+    for text in texts:
+        assert packing.token_ids(vocabulary, text) == model.encode(text, add_special_tokens=False).ids
+
+
 def test_first_fit_decreasing_equals_a_plain_search():
     sizes = np.random.default_rng(1).integers(1, 101, 200)
     room, want = [], {}
