@@ -17,13 +17,16 @@ from hirepath.llm.packing import pack_documents
 from hirepath.llm.stored import stored
 from hirepath.sources.tables import table_path
 
-LEAST_LIKENESS = 0.25  # of a text to the nearest language profile; prose has 0.45 and more
 
+def identify_language(spark: SparkSession, docs: DataFrame, folder: str, least_likeness: float = 0.0) -> DataFrame:
+    """Drop the documents in no language: those without text or without a letter.
 
-def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents whose text is like one of the corpus' languages; texts without letters go."""
-    found = language.language(F.col("text"), language.learn_profiles(docs))
-    return docs.withColumn("__found", found).filter((F.col("__found.lang_pred") != language.UNDETERMINED) & (F.col("__found.score") >= LEAST_LIKENESS)).drop("__found")
+    With ``least_likeness``, texts less like every labelled language of the corpus go too (prose in one
+    of them has 0.45 and more). That is only of use where all wanted languages are labelled.
+    """
+    found = docs.withColumn("__found", language.language(F.col("text"), language.learn_profiles(docs)))
+    in_one = ~F.col("__found.lang_pred").eqNullSafe(language.UNDETERMINED)
+    return found.filter(in_one & (F.col("__found.score") >= least_likeness)).drop("__found")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
