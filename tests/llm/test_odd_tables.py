@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirepath.llm import fingerprints, html_text, language, pseudo_likelihood, repeats, simhash, toxicity
-from hirepath.llm.decontaminate import benchmark_overlaps, contaminated_documents
+from hirepath.llm.decontaminate import contaminated_documents, with_overlaps
 from hirepath.llm.packing import pack_documents
 from hirepath.llm.token_counts import count_tokens
 
@@ -61,8 +61,10 @@ def test_language(docs):
 
 def test_benchmark_passages(docs, benchmark):
     found = [(r.doc_id, r.item_id, r.start, r.words) for r in contaminated_documents(docs, benchmark).collect()]
-    assert sorted(found) == [(4, 1, 1, 20), (6, 1, 1, 20)]
-    assert docs.filter(F.size(benchmark_overlaps(F.col("text"), benchmark.limit(0))) > 0).count() == 0
+    # The benchmark has the item twice, once without an id.
+    assert sorted(found, key=str) == [(4, 1, 1, 20), (4, None, 1, 20), (6, 1, 1, 20), (6, None, 1, 20)]
+    assert with_overlaps(docs, benchmark.limit(0)).filter(F.size("overlaps") > 0).count() == 0
+    assert with_overlaps(docs, benchmark).select(docs.columns).exceptAll(docs).count() == 0
 
 
 def test_winnowing(docs):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hirepath.llm import fingerprints, pseudo_likelihood, repeats, simhash
+from hirepath.llm import decontaminate, fingerprints, pseudo_likelihood, repeats, simhash
 
 PASSAGE = " ".join(f"shared{i}" for i in range(40))
 ROWS = [(1, "one " + PASSAGE, "en"), (2, PASSAGE + " two", "en"), (3, None, None), (4, "", "en"), (5, "one " + PASSAGE, None)]
@@ -99,3 +99,29 @@ def test_documents_without_language_labels_stay(spark, labelled):
     texts = ["The cat sat on the mat.", "Der Hund lief durch den Wald.", "Кошка спит", "猫", "12 - 34", "", None]
     docs = spark.createDataFrame([(i, t, labelled if i == 0 else None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == [0, 1, 2, 3]
+
+
+def test_benchmark_passages_equal_a_search_over_all_alignments(spark):
+    draw = random.Random(4)
+    items = [[f"w{draw.randrange(60)}" for _ in range(draw.choice([3, 7, 8, 14, 25, 40]))] for _ in range(25)]
+    texts = []
+    for _ in range(120):
+        words = [f"w{draw.randrange(60)}" for _ in range(draw.randrange(40))]
+        if draw.random() < 0.6:
+            copied = [word if draw.random() > 0.08 else "other" for word in draw.choice(items)]
+            at = draw.randrange(len(words) + 1)
+            words[at:at] = copied
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated_documents(docs, benchmark).collect()}
+    known, every, exact = decontaminate.WordHashes(), set(), set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            ids, own = known.of(text), known.of(" ".join(item))
+            if any(decontaminate.overlap(ids, own, shift) for shift in range(-len(own), len(ids))):
+                every.add((d, i))
+            if f" {' '.join(item)} " in f" {text} ":
+                exact.add((d, i))
+    # Seeds may miss a passage only where words are replaced very close together.
+    assert exact <= found <= every and len(every - found) <= 0.05 * len(every) and len(found) > 50

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from hirepath.llm import html_text, packing, repeats, simhash, toxicity
-from hirepath.llm.decontaminate import SeedIndex
+from hirepath.llm.decontaminate import MASKS, WordHashes, item_seeds, overlap, seeds
 from hirepath.llm.language import ProfileMatcher, gram_counts
 from hirepath.llm.token_counts import PieceCounter
 
@@ -78,38 +78,46 @@ def test_index_finds_first_occurrences():
         seen.add(string)
 
 
+def overlaps(item, text):
+    """The first passage of an item in a text, looked up by seeds as the operator joins them."""
+    item, ids, shifts = WordHashes().of(" ".join(item)), WordHashes().of(text), set()
+    for mask, own in zip(MASKS if len(item) >= 8 else ["1" * len(item)], item_seeds(item), strict=True):
+        here, there = np.nonzero(seeds(ids, mask)[:, None] == own)
+        shifts.update((here - there).tolist())
+    return next(filter(None, (overlap(ids, item, shift) for shift in sorted(shifts))), None)
+
+
 def test_replaced_words_do_not_hide_a_passage():
     item = [f"word{i}" for i in range(30)]
-    index = SeedIndex([(7, item)])
     changed = ["before", *item[:10], "other", *item[11:], "after"]
-    assert index.overlaps(" ".join(changed))[0][:3] == (7, 1, 30)
-    assert index.overlaps("word1 word2 and nothing else of it") == [] == index.overlaps(None)
+    assert overlaps(item, " ".join(changed))[:2] == (1, 30)
+    assert overlaps(item, "word1 word2 and nothing else of it") is None is overlaps(item, None)
 
 
 def test_passages_are_found_wherever_words_are_replaced():
     for n, replaced in ((14, 2), (15, 1), (18, 2), (20, 2)):
         item = [f"word{i}" for i in range(n)]
-        index = SeedIndex([(7, item)])
         for places in combinations(range(n), replaced):
             changed = ["other" if i in places else word for i, word in enumerate(item)]
             same = np.array([word != "other" for word in changed])
             # Words are laid side by side as they are after any hit.
-            ids = np.array([0, *np.where(same, index.items[0][1], 0), 0])
-            start, words, agreement = index._verify(ids, 0, 1)
+            ids = WordHashes().of(" ".join(["x", *changed, "x"]))
+            start, words, agreement = overlap(ids, WordHashes().of(" ".join(item)), 1)
             assert words >= 13 and agreement == same[start - 1 : start - 1 + words].mean() >= 0.8
-    assert SeedIndex([(7, item)]).overlaps(" ".join(["x", *item[:3], "y", *item[4:16], "y", *item[17:], "x"])) == [(7, 1, 20, 0.9)]
+    assert overlaps(item, " ".join(["x", *item[:3], "y", *item[4:16], "y", *item[17:], "x"])) == (1, 20, 0.9)
 
 
 def test_twelve_words_of_a_longer_passage_are_not_enough():
     item = [f"word{i}" for i in range(30)]
     for start in range(19):
-        assert SeedIndex([(7, item)]).overlaps(" ".join(["x"] * 9 + item[start : start + 12] + ["x"] * 30)) == []
+        assert overlaps(item, " ".join(["x"] * 9 + item[start : start + 12] + ["x"] * 30)) is None
 
 
 def test_short_passages_are_found_if_copied_exactly():
-    index = SeedIndex([(1, ["who", "wrote", "it"]), (2, ["seven", "words", "are", "less", "than", "a", "mask"]), (3, [f"word{i}" for i in range(8)])])
-    assert index.overlaps("Who wrote it? Seven words are less than a mask.") == [(1, 0, 3, 1.0), (2, 3, 7, 1.0)]
-    assert index.overlaps("who wrote them") == index.overlaps("seven words are more than a mask") == index.overlaps("it") == []
+    three, seven = ["who", "wrote", "it"], ["seven", "words", "are", "less", "than", "a", "mask"]
+    text = "Who wrote it? Seven words are less than a mask."
+    assert overlaps(three, text) == (0, 3, 1.0) and overlaps(seven, text) == (3, 7, 1.0)
+    assert overlaps(three, "who wrote them") is overlaps(seven, "seven words are more than a mask") is overlaps(three, "it") is None
 
 
 def test_language_of_short_and_empty_texts():
