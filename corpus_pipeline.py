@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirepath.llm import language, repeats, simhash
-from hirepath.llm.decontaminate import benchmark_overlaps
+from hirepath.llm.decontaminate import with_overlaps
 from hirepath.llm.jobs import tokenizer_file
 from hirepath.llm.packing import pack_documents
 from hirepath.llm.stored import stored
@@ -56,8 +56,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that contain a passage of the benchmark."""
-    leaks = benchmark_overlaps(F.col("text"), spark.read.parquet(table_path(folder, "benchmark")))
-    return docs.filter(F.size(leaks) == 0)
+    found = with_overlaps(docs, spark.read.parquet(table_path(folder, "benchmark")), "__overlaps")
+    return found.filter(F.size("__overlaps") == 0).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
