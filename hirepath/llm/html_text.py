@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,14 +27,11 @@ SAMPLE_PAGES = 300  # pages whose sentences fill the training pages
 SAMPLE_CHARS = 50_000  # longest of these pages
 TRAINING_PAGES = 2500
 
-# A head needs no end tag: of what may stand in it only the title has text outside the elements left out
-# anyway. A title without an end tag ends at the next tag, and a self-closed svg is empty.
-_PARTS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<title\b[^>]*>(?:(?:[^<]|<(?!/?(?:title|head|body|meta|link|base|script|style|svg)\b))*+</title\s*>|[^<]*)"
-    r"|<(?!svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>)(?P<raw>script|style|noscript|template|svg|iframe|object|select|textarea|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
-    re.IGNORECASE | re.DOTALL,
-)
+# Elements whose content is no text of the page, and what may not stand in a title.
+RAW = frozenset("script style noscript template svg iframe object select textarea button".split())
+_TITLE_ENDS = re.compile(r"</?(?:title|head|body|meta|link|base|script|style|svg)\b", re.IGNORECASE)
+_MARKUP = re.compile(r"<(?:(?P<comment>!--)|(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)|[!?/])", re.IGNORECASE)
+_QUOTED_END = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -42,16 +40,54 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
-    """The leaf blocks of a page in order: path of tags and names, text, share of linked characters."""
-    found, path, pieces = [], [], []
+def markup(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, kind, tag and attributes of every piece of markup; kind is "open", "close", "raw" or "other".
+
+    An element without text of its own is one piece, up to its end tag or the end of the page. A title
+    without an end tag ends at the next tag. The page is read once: if a quote in a tag is never closed,
+    quotes mean nothing from there on, and a tag without an end is text.
+    """
+    at, quotes = 0, True
+    while match := _MARKUP.search(page, at):
+        start, tag, kind = match.start(), (match["tag"] or "").lower(), "other"
+        if match["comment"]:
+            end = page.find("-->", match.end()) + 3
+            end = end if end > 2 else len(page)
+        else:
+            ending = _QUOTED_END.match(page, match.end()) if quotes and tag else None
+            quotes = quotes and (ending is not None or not tag)
+            end = ending.end() if ending else page.find(">", match.end()) + 1
+            if not end:
+                return
+        attributes = page[match.end() : end - 1] if tag else ""
+        if tag == "title" and not match["close"]:
+            stop = _TITLE_ENDS.search(page, end)
+            closed = stop and stop[0].lower() == "</title" and page.find(">", stop.end()) + 1
+            end = closed or next((i for i in [page.find("<", end)] if i >= 0), len(page))
+        elif tag in RAW and not match["close"] and not (tag == "svg" and attributes.endswith("/")):
+            stop, kind = re.compile(rf"</{tag}\s*+>", re.IGNORECASE).search(page, end), "raw"
+            end = stop.end() if stop else len(page)
+        elif tag:
+            kind = "close" if match["close"] else "open"
+        yield start, end, kind, tag, attributes
+        at = end
+
+
+def blocks(page: str) -> list[tuple[tuple[tuple[str, int], ...], str, float]]:
+    """The leaf blocks of a page in order: changes of the path, text, share of linked characters.
+
+    The path has the tags and names of all open elements. Each block only lists what was added (1) to it
+    or removed (-1) since the block before, so deep pages take no more room than flat ones.
+    """
+    found, path, pieces, changes, depth = [], [], [], [], Counter()
     linked = links = at = 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            found.append((tuple(name for _, names in path for name in names), text, min(1.0, linked / len(text))))
+            found.append((tuple(changes), text, min(1.0, linked / len(text))))
+            changes.clear()
         pieces.clear()
         linked = 0
 
@@ -62,31 +98,36 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             pieces.append(text)
             linked += len(text.strip()) if links else 0
 
-    for match in _PARTS.finditer(page):
-        add(page[at : match.start()])
-        at = match.end()
-        tag = (match["tag"] or "").lower()
+    def leave() -> str:
+        tag, names = path.pop()
+        depth[tag] -= 1
+        changes.extend((name, -1) for name in names)
+        return tag
+
+    for start, end, kind, tag, attributes in markup(page):
+        add(page[at:start])
+        at = end
         if tag == "br":
             pieces.append(" ")
-        if match["raw"] and match["raw"].lower() not in INLINE:
+        if kind == "raw":
             end_block()
-        if not tag or tag == "br":
+        if kind in ("raw", "other") or tag == "br":
             continue
         if tag == "a":
-            links = 0 if match["close"] else 1
+            links = 0 if kind == "close" else 1
         if tag in INLINE:
             continue
         end_block()
-        if match["close"]:
-            for i in range(len(path) - 1, -1, -1):
-                if path[i][0] == tag:
-                    del path[i:]
-                    break
-        elif tag not in VOID and tag != "head" and not match["attributes"].endswith("/"):
+        if kind == "close":
+            while depth[tag] and leave() != tag:
+                pass
+        elif tag not in VOID and tag != "head" and not attributes.endswith("/"):
             while path and path[-1][0] in CLOSES.get(tag, ()):
-                path.pop()
-            names = [part.lower() for group in _NAMES.findall(match["attributes"]) for part in _NAME_PARTS.findall("".join(group))]
+                leave()
+            names = [part.lower() for group in _NAMES.findall(attributes) for part in _NAME_PARTS.findall("".join(group))]
             path.append((tag, (f"<{tag}>", *names)))
+            depth[tag] += 1
+            changes.extend((name, 1) for name in path[-1][1])
     add(page[at:])
     end_block()
     return found
@@ -112,21 +153,31 @@ class Features:
             found = self.known[word] = _bucket(word)
         return found
 
-    def of(self, pages: list[list[tuple]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Hash buckets, their blocks, their weights, and the measures of all blocks of the pages."""
-        buckets, owners, weights, measures = [], [], [], []
+    def of(self, pages: list[list[tuple]]) -> tuple[tuple, tuple, np.ndarray]:
+        """Of all blocks of the pages: changes of the path, words, and measures.
+
+        The first two are hash buckets, their blocks and their weights.
+        """
+        changed, spoken, measures = ([], [], []), ([], [], []), []
         n = 0
         for page in pages:
-            for i, (path, text, linked) in enumerate(page):
+            for i, (changes, text, linked) in enumerate(page):
                 words = text.lower().split()
-                for prefix, names in (("", path), ("=", words)):
-                    buckets.extend([self.bucket(prefix + name) for name in names])
-                    owners.extend([n] * len(names))
-                    weights.extend([1.0 if not prefix else 1 / len(names)] * len(names))
+                for (buckets, owners, weights), own in ((changed, changes), (spoken, [("=" + word, 1 / len(words)) for word in words])):
+                    buckets.extend([self.bucket(name) for name, _ in own])
+                    owners.extend([n] * len(own))
+                    weights.extend([weight for _, weight in own])
                 stops = sum(text.count(c) for c in ".,;!?")
                 measures.append((np.log1p(len(text)) / 5, linked, min(1.0, 10 * stops / len(text)), (i + 1) / len(page), 1.0))
                 n += 1
-        return np.array(buckets, "int64"), np.array(owners, "int64"), np.array(weights, "float32"), np.array(measures, "float32").reshape(-1, MEASURES)
+        changed, spoken = (tuple(np.array(part, kind) for part, kind in zip(parts, ("int64", "int64", "float32"), strict=True)) for parts in (changed, spoken))
+        return changed, spoken, np.array(measures, "float32").reshape(-1, MEASURES)
+
+
+def _running(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of the rows up to each one, begun anew for every page."""
+    sums = np.cumsum(np.concatenate([np.zeros((1, values.shape[1])), values]), axis=0)
+    return sums[1:] - np.repeat(sums[np.cumsum(sizes) - sizes], sizes, axis=0)
 
 
 class Labeller:
@@ -160,9 +211,10 @@ class Labeller:
 
     def logits(self, features: tuple, sizes: np.ndarray, keep: dict | None = None) -> np.ndarray:
         """One logit a block; ``sizes`` has the number of blocks of each page."""
-        buckets, owners, weights, measures = features
+        changed, spoken, measures = features
         p, h, n = self.params, HIDDEN, len(measures)
-        vectors = np.stack([np.bincount(owners, p["vectors"][buckets, k] * weights, n) for k in range(VECTOR)], axis=1)
+        path, words = (np.stack([np.bincount(owners, p["vectors"][buckets, k] * weights, n) for k in range(VECTOR)], axis=1) for buckets, owners, weights in (changed, spoken))
+        vectors = _running(path, sizes) + words
         entered = np.concatenate([vectors, measures], axis=1).astype("float32")
         page = np.repeat(np.arange(len(sizes)), sizes)
         step = np.arange(n) - (np.cumsum(sizes) - sizes)[page]
@@ -185,9 +237,12 @@ class Labeller:
         back, grads["back"] = self._unread(kept["back"], into[::-1, :, h:], real[::-1], p["back"])
         gates = np.concatenate([ahead, back[::-1]], axis=2)[step, page]
         grads["inputs"] = kept["entered"].T @ gates
-        buckets, owners, weights, _ = features
-        pull = (gates @ p["inputs"].T)[:, :VECTOR][owners] * weights[:, None]
-        grads["vectors"] = np.stack([np.bincount(buckets, pull[:, k], BUCKETS) for k in range(VECTOR)], axis=1).astype("float32")
+        pull, grads["vectors"] = (gates @ p["inputs"].T)[:, :VECTOR], 0
+        # A change of the path counts for all later blocks of its page.
+        later = _running(pull[::-1], sizes[::-1])[::-1]
+        for (buckets, owners, weights), own in zip(features[:2], (later, pull), strict=True):
+            own = own[owners] * weights[:, None]
+            grads["vectors"] += np.stack([np.bincount(buckets, own[:, k], BUCKETS) for k in range(VECTOR)], axis=1).astype("float32")
         return grads
 
     def _unread(self, kept: list, into: np.ndarray, real: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -278,8 +333,15 @@ def train(texts: list[str], pages: int = TRAINING_PAGES, epochs: int = 6, seed:
 
 
 def sample_sentences(pages: DataFrame, html_col: str = "html") -> list[str]:
-    """Sentences of at most ``SAMPLE_PAGES`` pages, the same ones on every run."""
-    rows = pages.select(F.col(html_col).alias("html")).filter(F.length("html") <= SAMPLE_CHARS).orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES).collect()
+    """Sentences of at most ``SAMPLE_PAGES`` pages, the same ones on every run.
+
+    They are the pages of lowest hash. Only about three times as many are kept from the start, copies
+    once, so what reaches the driver does not grow with the table.
+    """
+    short = pages.select(F.col(html_col).alias("html"), F.xxhash64(html_col).alias("key")).filter(F.length("html") <= SAMPLE_CHARS)
+    different = short.agg(F.approx_count_distinct("key")).first()[0] or 1
+    highest = int(min(1, 3 * SAMPLE_PAGES / different) * ((1 << 64) - 1)) - (1 << 63)
+    rows = short.filter(F.col("key") <= highest).dropDuplicates(["key"]).orderBy("key").limit(SAMPLE_PAGES).collect()
     return [s for row in rows for _, text, _ in blocks(row.html) for s in re.split(r"(?<=[.!?])\s+", text) if len(s) < 400]
 
 

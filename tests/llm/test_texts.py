@@ -2,9 +2,11 @@
 
 import os
 import random
+import time
 from itertools import combinations
 
 import numpy as np
+import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -137,7 +139,12 @@ def test_blocks_of_broken_pages():
 
 def test_text_after_an_unclosed_head_or_an_empty_drawing_stays():
     def texts(page):
-        return [(path, text) for path, text, _ in html_text.blocks(page)]
+        path, found = [], []
+        for changes, text, _ in html_text.blocks(page):
+            for name, change in changes:
+                path.append(name) if change > 0 else path.pop(len(path) - 1 - path[::-1].index(name))
+            found.append((tuple(path), text))
+        return found
 
     for title in ("<title>t</title>", "<title>t <b>u</b></title>", "<title>t"):
         for end in ("", "</head>", "<body>", "</head><body>"):
@@ -150,6 +157,37 @@ def test_text_after_an_unclosed_head_or_an_empty_drawing_stays():
 def test_every_word_of_a_long_block_is_read():
     words = [f"word{i}" for i in range(100)]
     features = html_text.Features()
-    buckets, _, weights, _ = features.of([[(("<p>",), " ".join(words), 0.0)]])
-    assert buckets.tolist() == [features.bucket("<p>"), *[features.bucket(f"={word}") for word in words]]
-    assert np.isclose(weights[1:].sum(), 1)
+    changed, (buckets, _, weights), _ = features.of([html_text.blocks(f"<p>{' '.join(words)}")])
+    assert changed[0].tolist() == [features.bucket("<p>")] and buckets.tolist() == [features.bucket(f"={word}") for word in words]
+    assert np.isclose(weights.sum(), 1)
+
+
+def test_labeller_gradients_equal_small_changes_of_the_loss():
+    labeller, features = html_text.Labeller(), html_text.Features()
+    pages = [html_text.blocks(page) for page in ("<div class=menu>a<p>b</p></div><article><p>c d<p>e</article>", "<main>x<ul><li>y<li>z", "k")]
+    sizes = np.array([len(page) for page in pages])
+    read, labels = features.of(pages), np.arange(sizes.sum()) % 2
+    labeller.params = {name: values.astype("float64") for name, values in labeller.params.items()}
+
+    def loss():
+        logits = labeller.logits(read, sizes)
+        return np.mean(np.log1p(np.exp(logits)) - labels * logits)
+
+    grads = labeller.gradients(read, sizes, labels)
+    for name, values in labeller.params.items():
+        at = np.unravel_index(np.argmax(np.abs(grads[name])), values.shape)
+        values[at] += 1e-3
+        above = loss()
+        values[at] -= 2e-3
+        assert np.isclose((above - loss()) / 2e-3, grads[name][at], rtol=0.02, atol=1e-5), name
+
+
+@pytest.mark.parametrize("piece", ["<div>a", "<svg ", "<svg x='", "<a \"'>", "<title>", "<!--", "</p >", "<script", "<b title=\">\">x</b>", "</i></div><div>q"])
+def test_broken_pages_take_time_in_proportion_to_their_length(piece):
+    def seconds(n):
+        start = time.process_time()
+        html_text.Features().of([html_text.blocks(piece * n)])
+        return time.process_time() - start
+
+    n = 200_000 // len(piece)
+    assert min(seconds(4 * n) for _ in range(2)) < 8 * min(seconds(n) for _ in range(3)) + 0.1
