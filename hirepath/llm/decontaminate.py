@@ -158,7 +158,9 @@ def _laid_side_by_side(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     shared = _hits(docs, hashes).join(hashes, "seed").select("key", "item", shift).distinct()
     shifts = shared.groupBy("key", "item").agg(F.sort_array(F.collect_list("shift")).alias("shifts"))
-    return shifts.join(benchmark, "item").groupBy("key").agg(F.collect_list(F.struct("item", "text", "shifts")).alias("__items"))
+    found = shifts.join(benchmark, "item").groupBy("key").agg(F.collect_list(F.struct("item", "text", "shifts")).alias("__items"))
+    # Stored, so that the join with the documents reads two plain shuffles and can split a text with very many copies.
+    return stored(found, "benchmark-hits")
 
 
 def _verified(texts: pd.Series, items: pd.Series) -> pd.Series:
