@@ -16,11 +16,16 @@ from hirepath.operators import (
     cleaning,
     distributions,
     events as ev,
+    fairness,
+    finalists,
     funnel,
+    hazards,
+    history,
     hygiene,
     interviews,
     journeys,
     kpis,
+    nowcast,
     occupancy,
     openings,
     pay,
@@ -418,3 +423,27 @@ def interviewer_calibration(spark: SparkSession, d: str) -> DataFrame:
 
 def stage_survival(spark: SparkSession, d: str, as_of: dt.datetime | str = aging.DEFAULT_AS_OF) -> DataFrame:
     return aging.stage_survival(_events(spark, d), as_of)
+
+
+def weekly_entries_nowcast(spark: SparkSession, d: str, as_of: dt.datetime | str = nowcast.AS_OF) -> DataFrame:
+    return nowcast.weekly_entries_nowcast(_events(spark, d), as_of)
+
+
+def current_stage_history(spark: SparkSession, d: str) -> DataFrame:
+    return history.current_stage_history(_candidates(spark, d), _events(spark, d))
+
+
+def past_finalists_for_openings(spark: SparkSession, d: str) -> DataFrame:
+    """Earlier finalists for open roles, from clean tables in which repeated people are merged."""
+    warehouse = os.path.join(new_run_folder(spark, "past_finalists"), "merged")
+    merge_repeated_people(spark, d, warehouse)
+    people, log, cards = (loading.read_loaded(spark, warehouse, name) for name in ("candidates", "stage_events", "scorecards"))
+    return finalists.past_finalists_for_openings(_roles(spark, d), people, log, cards)
+
+
+def adjusted_candidate_scores(spark: SparkSession, d: str) -> DataFrame:
+    return fairness.adjusted_candidate_scores(_scorecards(spark, d))
+
+
+def hiring_speed_factors(spark: SparkSession, d: str) -> DataFrame:
+    return hazards.hiring_speed_factors(_candidates(spark, d), _events(spark, d))
