@@ -32,7 +32,7 @@ from hirepath.operators import (
     propensity,
     weekly,
 )
-from hirepath.plans import loading, merging, reports
+from hirepath.plans import erasure, loading, merging, reports
 from hirepath.session import new_run_folder, output_folder
 from hirepath.sources import validation
 from hirepath.sources.csv import read_report_csv, write_csv
@@ -447,3 +447,14 @@ def adjusted_candidate_scores(spark: SparkSession, d: str) -> DataFrame:
 
 def hiring_speed_factors(spark: SparkSession, d: str) -> DataFrame:
     return hazards.hiring_speed_factors(_candidates(spark, d), _events(spark, d))
+
+
+def erase_expired_people(spark: SparkSession, d: str, keep_from: dt.datetime | str = erasure.KEEP_FROM, warehouse: str | None = None) -> DataFrame:
+    """Erase the data of people without contact since ``keep_from`` from the tables of the last load in ``warehouse``.
+
+    Without a warehouse, the tables in ``d`` are stored in ``output_folder(spark, "warehouse")`` that way.
+    """
+    if warehouse is None:
+        return erasure.erase_expired_people(spark, loading.read_inputs(spark, d), output_folder(spark, "warehouse"), keep_from)
+    tables = {name: loading.read_loaded(spark, warehouse, name) for name in TABLE_NAMES}
+    return erasure.erase_expired_people(spark, tables, warehouse, keep_from)
