@@ -25,6 +25,7 @@ from hirepath.operators import (
     interviews,
     journeys,
     kpis,
+    linkage,
     nowcast,
     occupancy,
     openings,
@@ -458,3 +459,7 @@ def erase_expired_people(spark: SparkSession, d: str, keep_from: dt.datetime | s
         return erasure.erase_expired_people(spark, loading.read_inputs(spark, d), output_folder(spark, "warehouse"), keep_from)
     tables = {name: loading.read_loaded(spark, warehouse, name) for name in TABLE_NAMES}
     return erasure.erase_expired_people(spark, tables, warehouse, keep_from)
+
+
+def probable_same_person(spark: SparkSession, d: str) -> DataFrame:
+    return linkage.probable_same_person(_candidates(spark, d))
