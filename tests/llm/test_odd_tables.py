@@ -42,7 +42,7 @@ def texts(rows, value):
 def test_likelihood(docs):
     rows = pseudo_likelihood.score_documents(docs, pseudo_likelihood.train(docs, 1)).collect()
     found = texts(rows, lambda r: (r.n_tokens, r.mean_log_likelihood))
-    assert len(rows) == len(ROWS) and found[1] == found[2] == (0, None) and found[4] == found[6] and found[5][0] == len(LONG)
+    assert len(rows) == len(ROWS) and found[1] == found[2] == (0, None) and found[4] == found[6] and found[5][0] == len(LONG.split())
 
 
 def test_toxicity(docs):
