@@ -274,7 +274,8 @@ def without_repeats(docs: DataFrame, result: str = "unrepeated", id_col: str = "
     nothing. Every row is a document of its own: rows that share an id stand in any order, rows without
     one after all others.
     """
-    keyed = _numbered(docs, id_col)
+    # Never null as Spark sees it: else it would filter the documents for one join only and shuffle them twice.
+    keyed = _numbered(docs, id_col).withColumn("__id", F.coalesce("__id", F.lit(0)))
     text = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
     repeated = _repeated_segments(keyed.select(F.col("__id").alias("doc_id"), text.alias("text")))
     found = repeated.join(_first_occurrences(keyed, repeated, text_col), "__id", "left")
