@@ -3,7 +3,7 @@
     spark-submit --py-files hirepath.zip hirepath/streaming/run.py STREAM LANDING OUTPUT CHECKPOINT
         [--candidates TABLES_DIR] [--every "1 minute"]
 
-STREAM is one of ingest, funnel, weekly, stale, current_stage. LANDING is the folder (or glob)
+STREAM is one of ingest, funnel, weekly, stale, waiting, current_stage. LANDING is the folder (or glob)
 where event files arrive; OUTPUT is where the stream keeps its result; CHECKPOINT holds its
 progress and state, and restarting with the same CHECKPOINT resumes where it stopped. The
 current-stage stream also needs the candidates table (``--candidates``).
@@ -16,13 +16,13 @@ import os
 
 from hirepath.session import build_session
 from hirepath.sources.tables import read_table
-from hirepath.streaming import current_stage, ingest, running, stale
+from hirepath.streaming import current_stage, ingest, running, stale, waiting
 from hirepath.streaming.source import read_event_stream
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one hirepath stream.")
-    parser.add_argument("stream", choices=["ingest", "funnel", "weekly", "stale", "current_stage"])
+    parser.add_argument("stream", choices=["ingest", "funnel", "weekly", "stale", "waiting", "current_stage"])
     parser.add_argument("landing")
     parser.add_argument("output")
     parser.add_argument("checkpoint")
@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> None:
         query = running.start_weekly_counts(events, args.output, args.checkpoint, **timing)
     elif args.stream == "stale":
         query = stale.start_stale_stays(events, args.output, args.checkpoint, **timing)
+    elif args.stream == "waiting":
+        query = waiting.start_waiting_candidates(events, args.output, args.checkpoint, **timing)
     else:
         if not args.candidates:
             parser.error("current_stage needs --candidates")

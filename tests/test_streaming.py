@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirepath.operators import aging, cleaning, funnel
 from hirepath.sources.schemas import STAGE_EVENTS
-from hirepath.streaming import current_stage, ingest, running, stale
+from hirepath.streaming import current_stage, ingest, running, stale, waiting
 from hirepath.streaming.source import read_event_stream, run_to_end
 
 from .oracle import first_difference, same_rows
@@ -117,6 +117,31 @@ def test_stale_stays_are_emitted_once(spark, tmp_path):
     assert same_rows(got, want), first_difference(got, want)
 
 
+def test_waits_are_reported_once_and_while_they_go_on(spark, tmp_path):
+    def day(n, hour=0):
+        return dt.datetime(2026, 1, n, hour)
+
+    def event(event_id, candidate_id, stage, recorded, entered="2026-01-01T00:00:00"):
+        return (event_id, candidate_id, stage, entered, None, None, "rec.a", recorded)
+
+    arrivals = [
+        # Candidate 1 moves on after exactly seven days, candidate 2 an hour later; 3 is done.
+        [event(1, 1, "Sourced", day(1)), event(2, 2, "Panel", day(1)), event(3, 2, "Offer", day(1), "2025-12-01T00:00:00"), event(4, 3, "Hired", day(1))],
+        [event(5, 1, "Contacted", day(8)), event(6, 2, "Offer", day(8, 1)), event(2, 2, "Panel", day(1))],
+        # Nothing happens to 1 and 2 any more; 5 is recorded at the last moment of the arrival before.
+        [event(7, 4, "Sourced", day(15, 1)), event(8, 5, "Sourced", day(8, 1))],
+        [event(9, 4, "Rejected", day(16), "2026-01-02T00:00:00"), event(6, 2, "Offer", day(8, 1))],
+    ]
+    landing, out, checkpoint, seen = str(tmp_path / "landing"), str(tmp_path / "waiting"), str(tmp_path / "ck"), []
+    for i, arrival in enumerate(arrivals):
+        spark.createDataFrame(arrival, STAGE_EVENTS).write.parquet(os.path.join(landing, f"arrival-{i}"))
+        run_to_end(waiting.start_waiting_candidates(read_event_stream(spark, os.path.join(landing, "*")), out, checkpoint))
+        seen.append(sorted(map(tuple, spark.read.parquet(out).collect())))
+    second = [(2, day(1), "Panel")]
+    third = sorted([*second, (1, day(8), "Contacted")])
+    assert seen == [[], second, third, sorted([*third, (2, day(8, 1), "Offer"), (5, day(8, 1), "Sourced")])]
+
+
 def test_current_stage_follows_the_latest_stay_only(spark, tmp_path):
     people = candidates(
         spark,
