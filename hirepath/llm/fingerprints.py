@@ -1,7 +1,7 @@
 """Document fingerprints by winnowing, in Spark SQL functions only.
 
-A text is read as pieces of at most sixteen characters, each within a word. Runs of four pieces are
-hashed, rolling from one to the next, and of every eight consecutive hashes the smallest is kept, the
+A text is read in pieces: words of up to sixteen characters, and every single character of longer
+ones, as text written without spaces has no other fixed borders. Runs of four pieces are hashed, rolling from one to the next, and of every eight consecutive hashes the smallest is kept, the
 rightmost of equal ones. Two texts that share eleven pieces in a row therefore share a fingerprint,
 and the kept positions tell where.
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 GRAM_PIECES = 4  # a power of two, like the window
 WINDOW = 8
-_PIECE = r"\S{1,16}"
+_PIECE = r"(?<!\S)\S{1,16}+(?!\S)|\S"
 _LOW = (1 << 31) - 1
 
 

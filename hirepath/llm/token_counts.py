@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # how the model writes a space
 REMEMBERED = 1 << 19  # stretches kept in each Python worker, about 100 MB
+LONGEST_REMEMBERED = 64  # characters
 
 
 class PieceCounter:
@@ -40,7 +41,8 @@ class PieceCounter:
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        return sum(map(self.count_stretch, self.stretches(SPACE + text.replace(" ", SPACE))))
+        stretches = self.stretches(SPACE + text.replace(" ", SPACE))
+        return sum([self.count_stretch(s) if len(s) <= LONGEST_REMEMBERED else self._merge(s) for s in stretches])
 
     def _merge(self, stretch: str) -> int:
         ranks, n = self.ranks, len(stretch)
