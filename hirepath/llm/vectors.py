@@ -26,8 +26,11 @@ def usable(vector: Column) -> Column:
 
 
 def steps(vector: Column, per_unit: int) -> Column:
-    """A vector's components counted in whole steps of 1 / ``per_unit``, rounded down."""
-    return F.transform(vector, lambda c: F.floor(c.cast("double") * per_unit))
+    """A vector's components counted in whole steps of 1 / ``per_unit``, rounded down; null unless finite.
+
+    Rounding alone would turn NaN into 0 and infinity into the largest long.
+    """
+    return F.transform(vector, lambda c: F.when(~F.isnan(c) & (F.abs(c) < float("inf")), F.floor(c.cast("double") * per_unit)))
 
 
 def padded(vector: Column, length: int) -> Column:

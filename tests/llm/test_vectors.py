@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hirepath.llm import jobs
 from hirepath.llm import vectors as held
 from hirepath.llm.hard_negatives import hard_negatives
 from hirepath.llm.inner_products import top_inner_products
@@ -114,3 +115,13 @@ def test_empty_tables_and_equal_vectors_give_no_rows(spark, table):
 
 def test_steps_round_down(spark):
     assert spark.createDataFrame([([0.5, -0.001, 1.0],)], "v array<double>").select(steps(F.col("v"), 256)).first()[0] == [128, -1, 256]
+
+
+@pytest.mark.parametrize("job", [jobs.whitened_vectors, jobs.nearest_vectors, jobs.hard_negatives_of_labels])
+def test_jobs_leave_out_vectors_that_are_not_finite(spark, tmp_path, job):
+    odd = [(2000 + i, [value] + [1.0] * (DIMENSIONS - 1), 1) for i, value in enumerate([float("nan"), float("inf"), -float("inf"), None])]
+    for name, rows in (("good", GOOD), ("all", GOOD + odd)):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(str(tmp_path / name / "embeddings.parquet"))
+    good, every = (job(spark, str(tmp_path / name)) for name in ("good", "all"))
+    exact = [c for c, kind in good.dtypes if kind != "double"]
+    assert good.count() > 0 and sorted(map(tuple, every.select(exact).collect())) == sorted(map(tuple, good.select(exact).collect()))
