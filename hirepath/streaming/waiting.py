@@ -1,20 +1,23 @@
 """Alerts for candidates nobody has moved for more than seven days, given while they still wait.
 
 Time is the time at which events are recorded. A wait begins with the last event recorded for a
-candidate and ends with the next one. Each candidate's state holds the beginning of the current wait,
-the latest stay and whether the alert was given; a timer fires once the log has moved on by more than
-seven days.
+candidate and ends with the next one. For each candidate the state holds the beginning of the current
+wait, the latest stay and whether the alert was given; a timer fires once the log has moved on by more
+than seven days.
 
 Only the first and last moment of a candidate's day and its latest stay matter to waits that long. So
 events are reduced to days before they are shuffled, and a candidate with a large share of the log
-sends few rows to its state.
+sends few rows to its state. Candidates are kept in ``BUCKETS`` groups, each with one state and one timer,
+so a batch costs a few operations on whole columns for each group instead of a call for each candidate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,9 @@ from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 DAY = SECONDS_PER_DAY * 1_000_000
 # How late a row may come. Spark drops later ones, but state is kept for good, so none has to be dropped.
 LATE_DAYS = 36_500
+# A checkpoint keeps its groups, so another number needs a new checkpoint.
+BUCKETS = 256
+BEFORE = np.iinfo("int64").min  # the day of what is known from earlier batches
 STAY = ["unknown", "entered", "event_id", "stage_name"]
 STAY_TYPES = "unknown boolean, entered long, event_id long, stage_name string"
 
@@ -38,6 +44,37 @@ def _candidate_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield days.agg(first=("moment", "min"), last=("moment", "max"), **{name: (name, "last") for name in STAY})
 
 
+def _packed(rows: pd.DataFrame) -> bytes:
+    table, out = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(held: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(held).read_pandas()
+
+
+def _waits(rows: pd.DataFrame, now: int, limit: int, active: tuple[str, ...]) -> pd.DataFrame:
+    """Every wait of some candidates: its beginning, its stay, whether it is ``due`` for an alert or was ``alerted``.
+
+    ``rows`` are candidates' days and what was known before. A candidate's ``current`` wait lasts until ``now``.
+    """
+    stays = rows.sort_values(STAY, ignore_index=True)
+    stays["stay"] = np.arange(len(stays))
+    days = stays.groupby(["candidate_id", "day"], as_index=False).agg(first=("first", "min"), last=("last", "max"), stay=("stay", "max"), alerted=("alerted", "max"))
+    own = days.groupby("candidate_id")
+    waits = pd.DataFrame({"candidate_id": days["candidate_id"], "since": own["last"].cummax()})
+    waits = waits.join(stays[STAY].take(own["stay"].cummax()).reset_index(drop=True))
+    begun = waits.groupby("candidate_id")["since"].transform("first")
+    waits["alerted"] = own["alerted"].transform("first") & (waits["since"] == begun)
+    waits["current"] = ~waits["candidate_id"].duplicated(keep="last")
+    until = np.where(waits["current"], now, np.roll(days["first"], -1))
+    waits["active"] = waits["stage_name"].isin(active)
+    waits["due"] = waits["active"] & ~waits["alerted"] & (until - waits["since"] > limit)
+    return waits
+
+
 def waiting_candidates(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """(candidate_id, waiting_since, stage_name): one row per wait, once it has lasted too long.
 
@@ -48,32 +85,20 @@ def waiting_candidates(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> Da
     """
     limit, active = spec.stale_after_days * DAY, spec.active_stages
 
-    def alerts(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        since, alerted, *stay = state.get if state.exists else (None, False)
-        stay, days, found = tuple(stay), {}, []
-        for batch in batches:
-            for first, last, *latest in batch[["first", "last", *STAY]].itertuples(index=False, name=None):
-                begin, end, known = days.get(first // DAY, (first, last, ()))
-                days[first // DAY] = min(begin, first), max(end, last), max(known, tuple(latest))
-
-        def alert_if_long(until: int) -> bool:
-            due = since is not None and not alerted and stay[-1] in active and until - since > limit
-            if due:
-                found.append((key[0], pd.Timestamp(since, unit="us"), stay[-1]))
-            return alerted or due
-
-        for _, (first, last, latest) in sorted(days.items()):
-            alerted = alert_if_long(first)
-            if since is None or last > since:
-                since, alerted = last, False
-            stay = max(stay, latest)
-        now = state.getCurrentWatermarkMs()
-        alerted = alert_if_long(now * 1000)
-        state.update((since, alerted, *stay))
-        if not alerted and stay[-1] in active:
-            state.setTimeoutTimestamp(max((since + limit) // 1000, now + 1))
-        if found:
-            yield pd.DataFrame(found, columns=["candidate_id", "waiting_since", "stage_name"])
+    def alerts(_key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        now, parts = state.getCurrentWatermarkMs(), [batch[["candidate_id", "day", "first", "last", *STAY]].assign(alerted=False) for batch in batches]
+        if state.exists:
+            held = _unpacked(state.get[0])
+            parts.append(held.assign(day=BEFORE, first=held["since"], last=held["since"]).drop(columns="since"))
+        waits = _waits(pd.concat([part for part in parts if len(part)]), now * 1000, limit, active)
+        current = waits[waits["current"]].assign(alerted=waits["alerted"] | waits["due"])
+        state.update((_packed(current[["candidate_id", "since", "alerted", *STAY]]),))
+        waiting = current.loc[current["active"] & ~current["alerted"], "since"]
+        if len(waiting):
+            state.setTimeoutTimestamp(max((int(waiting.min()) + limit) // 1000, now + 1))
+        if waits["due"].any():
+            found = waits[waits["due"]]
+            yield pd.DataFrame({"candidate_id": found["candidate_id"], "waiting_since": pd.to_datetime(found["since"], unit="us"), "stage_name": found["stage_name"]})
 
     entered = parse_time(F.col("entered_stage_at"))
     rows = events.filter(F.col("recorded_at").isNotNull()).select(
@@ -87,10 +112,11 @@ def waiting_candidates(events: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> Da
     days = rows.mapInPandas(_candidate_days, f"candidate_id long, day long, first long, last long, {STAY_TYPES}")
     # The clock runs ahead by as much as rows may be late, so the watermark is the latest recording time.
     clock = F.timestamp_micros(F.col("last") + F.lit(LATE_DAYS * DAY))
-    return days.withColumn("clock", clock).withWatermark("clock", f"{LATE_DAYS} days").groupBy("candidate_id").applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64("candidate_id"), F.lit(BUCKETS))
+    return days.withColumns({"clock": clock, "bucket": bucket}).withWatermark("clock", f"{LATE_DAYS} days").groupBy("bucket").applyInPandasWithState(
         alerts,
         "candidate_id long, waiting_since timestamp_ntz, stage_name string",
-        f"since long, alerted boolean, {STAY_TYPES}",
+        "candidates binary",
         "append",
         "EventTimeTimeout",
     )

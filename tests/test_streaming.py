@@ -167,3 +167,15 @@ def test_current_stage_follows_the_latest_stay_only(spark, tmp_path):
     assert same_rows(compacted.collect(), want.collect())
     current_stage.compact(spark, table)
     assert same_rows(current_stage.read_candidates(spark, table).collect(), want.collect())
+
+
+def test_state_of_waits_is_kept_by_groups_of_candidates(spark, tmp_path):
+    """A call for each candidate takes too long for a large log."""
+    arrival = [(i, i, "Sourced", "2026-01-01T00:00:00", None, None, "rec.a", dt.datetime(2026, 1, 1)) for i in range(3 * waiting.BUCKETS)]
+    arrival.append((10_000, 10_000, "Hired", "2026-01-09T00:00:00", None, None, "rec.a", dt.datetime(2026, 1, 9)))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "waiting")
+    spark.createDataFrame(arrival, STAGE_EVENTS).write.parquet(os.path.join(landing, "arrival-0"))
+    query = waiting.start_waiting_candidates(read_event_stream(spark, os.path.join(landing, "*")), out, str(tmp_path / "ck"))
+    run_to_end(query)
+    assert spark.read.parquet(out).count() == 3 * waiting.BUCKETS
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators) <= waiting.BUCKETS
