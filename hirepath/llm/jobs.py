@@ -36,8 +36,7 @@ def _fold(folds: int) -> Column:
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-probability under a network trained on all documents."""
-    docs = _read(spark, folder, "documents")
-    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train(docs))
+    return pseudo_likelihood.train_and_score(_read(spark, folder, "documents"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,14 @@ def test_gradients_equal_small_changes_of_the_loss():
         assert np.isclose((above + network.log_chances(numbers, at).mean()) / 2e-4, grads[name][place], rtol=1e-3), name
 
 
+def test_every_token_is_learnt_from(spark):
+    # Made-up texts that share no word, so a word's vector changes only if its own text is read.
+    texts = [" ".join(f"t{i}w{k}" for k in range(5)) for i in range(200)]
+    frequent, flat = lm.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    changed = (lm.Network(flat).params["vectors"] != lm.Network().params["vectors"]).any(1)
+    assert len(frequent) == 1000 and changed[:1000].all()
+
+
 def test_words_in_the_wrong_order_score_lower(spark):
     draw = random.Random(3)
     # Made-up texts that count up from a random word.
