@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirepath.operators.openings import hiring_forecast
-from hirepath.plans import jobs
+from hirepath.plans import jobs, merging
 from hirepath.plans.loading import ConstraintViolationError, read_loaded
 from hirepath.sources.csv import write_csv
 from hirepath.sources.schemas import SCHEMAS, TABLE_NAMES
@@ -26,6 +26,18 @@ def test_merged_tables_keep_every_constraint(spark, tmp_path):
     assert merged.count() == tables["stage_events"].count()
 
 
+def test_moving_rows_shuffles_the_log_once(spark, monkeypatch):
+    monkeypatch.setattr(merging, "TOGETHER", 2)
+    stays = [(i, i % 3 if i % 2 else 7, "Sourced", f"2025-01-01T00:00:{i:02d}", None) for i in range(20)]
+    log, ids = events(spark, stays * 2), spark.createDataFrame([(0, 0), (1, 1), (2, 1), (7, 0)], "candidate_id long, merged_id long").filter("candidate_id != 0")
+    moved = merging.moved_rows(log, ids.hint("merge"))
+    want = {(i, {1: 1, 2: 1, 7: 0}[c]) for i, c, *_ in stays if c}
+    assert sorted((r.event_id, r.candidate_id) for r in moved.collect()) == sorted(want)
+    plan = moved._jdf.queryExecution().sparkPlan().toString()
+    shuffles = moved._jdf.queryExecution().executedPlan().initialPlan().toString().split("Exchange hashpartitioning(")[1:]
+    assert "SortMergeJoin" in plan and shuffles and not any("entered_stage_at" in keys.split(")")[0] for keys in shuffles)
+
+
 def export(spark, folder, **tables):
     for name in TABLE_NAMES:
         write_csv(tables.get(name, spark.createDataFrame([], SCHEMAS[name])), str(folder / f"{name}.csv"))
