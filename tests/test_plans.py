@@ -6,8 +6,9 @@ import pytest
 
 from hirepath.operators.hygiene import candidate_rollup
 from hirepath.plans import jobs
-from hirepath.plans.loading import read_inputs
+from hirepath.plans.loading import NewRun, read_inputs
 from hirepath.plans.reports import report_plans
+from hirepath.sources.csv import write_csv
 
 from .conftest import data_dir
 
@@ -103,3 +104,28 @@ def test_histories_are_ordered_in_buckets_without_python(spark):
 
 def test_combined_aging_sorts_the_stale_stays_once(spark):
     assert plan(spark, "stage_aging_combined").count("rangepartitioning") == 1
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for large tables; measured small sides may still be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10MB")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_loaded_logs_are_spread_by_row(spark, large_tables, tmp_path, monkeypatch):
+    folder, plans, store = str(tmp_path / "exports"), {}, NewRun.store
+
+    def planned(run, table, df):
+        plans[table] = df._jdf.queryExecution().executedPlan().toString()
+        return store(run, table, df)
+
+    monkeypatch.setattr(NewRun, "store", planned)
+    for name, df in read_inputs(spark, data_dir("sf0.001")).items():
+        write_csv(df, f"{folder}/{name}.csv")
+    jobs.load_csv_exports(spark, folder, str(tmp_path / "warehouse"))
+    for name, column in (("stage_events", "recorded_at"), ("scorecards", "submitted_at")):
+        assert re.search(rf"hashpartitioning\([^)]*{column}#", plans[name]), plans[name]
