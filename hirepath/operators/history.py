@@ -24,7 +24,7 @@ def current_stage_history(candidates: DataFrame, events: DataFrame) -> DataFrame
     """
     hour = F.floor(duration_seconds(F.lit(START).cast("timestamp_ntz"), F.col("recorded_at")) / 3600)
     rows = distinct_events(events, "candidate_id", "stage_name", "entered_stage_at", "recorded_at")
-    rows = rows.join(candidates.select("candidate_id"), "candidate_id", "left_semi").withColumn("entered", parse_time(F.col("entered_stage_at")))
+    rows = rows.withColumn("entered", parse_time(F.col("entered_stage_at")))
     stay = F.struct(entry_order_key().alias("order"), F.col("stage_name"))
     moments = rows.groupBy("candidate_id", "recorded_at").agg(F.max(stay).alias("stay")).withColumn("hour", hour)
 
@@ -40,4 +40,6 @@ def current_stage_history(candidates: DataFrame, events: DataFrame) -> DataFrame
     firsts = changes.groupBy("candidate_id", "hour").agg(F.min("valid_from").alias("first")).select("candidate_id", "hour", F.lead("first").over(following).alias("next_hour"))
     period = Window.partitionBy("candidate_id", "hour").orderBy("valid_from")
     ended = changes.join(firsts, ["candidate_id", "hour"]).withColumn("valid_to", F.coalesce(F.lead("valid_from").over(period), "next_hour"))
+    # Compared last: the steps above would keep all events of a candidate in the task that joined them.
+    ended = ended.join(candidates.select("candidate_id"), "candidate_id", "left_semi")
     return ended.select("candidate_id", "current_stage", "valid_from", "valid_to")

@@ -116,6 +116,10 @@ def large_tables(spark):
     spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
+def test_stage_histories_are_spread_by_moment(spark, large_tables):
+    assert re.search(r"hashpartitioning\(candidate_id#\d+L, recorded_at#\d+", plan(spark, "current_stage_history"))
+
+
 def test_loaded_logs_are_spread_by_row(spark, large_tables, tmp_path, monkeypatch):
     folder, plans, store = str(tmp_path / "exports"), {}, NewRun.store
 
