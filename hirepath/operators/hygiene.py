@@ -218,7 +218,9 @@ def orphan_stage_events(events: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     ids = events.select("candidate_id").distinct()
     orphan_ids = ids.join(candidates.select("candidate_id"), "candidate_id", "left_anti")
-    return dedupe_orphans(events, orphan_ids)
+    # Dealt out by another key, the ids are counted before they meet the log, and few ids are then sent to
+    # its rows. Left where they were compared, they would draw all events of a candidate into one task.
+    return dedupe_orphans(events, orphan_ids.repartition(F.xxhash64("candidate_id")))
 
 
 def dedupe_orphans(events: DataFrame, orphan_ids: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from hirepath.operators.hygiene import candidate_rollup
+from hirepath.operators.hygiene import candidate_rollup, orphan_stage_events
 from hirepath.plans import jobs
 from hirepath.plans.loading import NewRun, read_inputs
 from hirepath.plans.reports import report_plans
 from hirepath.sources.csv import write_csv
 
 from .conftest import data_dir
+from .rows import candidates, events
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -116,6 +117,17 @@ def large_tables(spark):
     spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
+def test_orphan_ids_are_sent_to_the_log(spark, large_tables):
+    # Small enough for the one orphan, too small for all ids of the log.
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10KB")
+    log = events(spark, [(i, i, "Sourced", None, None) for i in range(3000)] * 2)
+    known = candidates(spark, [{"candidate_id": i, "full_name": "A"} for i in range(1, 3000)])
+    found = orphan_stage_events(log, known)
+    assert [r.event_id for r in found.collect()] == [0]
+    final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", final), final
+
+
 def test_stage_histories_are_spread_by_moment(spark, large_tables):
     assert re.search(r"hashpartitioning\(candidate_id#\d+L, recorded_at#\d+", plan(spark, "current_stage_history"))
 
