@@ -45,6 +45,14 @@ def test_last_contact_of_a_person_counts_for_all_their_rows(spark):
     assert sorted(map(tuple, erasure.expired_people(people, log, cards).collect())) == [(3, 3), (6, 6), (7, 6)]
 
 
+def test_only_older_rows_are_compared_with_expired_people(spark):
+    times = ["2024-03-30T23:59:59", "unknown", None, "2024-03-31T00:00:00"]
+    people = candidates(spark, [{"candidate_id": i, "applied_at": time} for i, time in enumerate(times)])
+    everyone = people.selectExpr("candidate_id", "candidate_id AS person_id")
+    found = erasure.with_person(people, everyone, "applied_at", erasure.KEEP_FROM)
+    assert sorted((r.candidate_id, r.person_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2), (3, None)]
+
+
 def test_reports_stay_and_no_copy_of_erased_data_is_left(spark, tmp_path):
     folder, warehouse = data_dir("odd"), str(tmp_path / "warehouse")
     jobs.load_tables(spark, folder, warehouse, strict=False)
