@@ -436,10 +436,13 @@ def current_stage_history(spark: SparkSession, d: str) -> DataFrame:
 
 def past_finalists_for_openings(spark: SparkSession, d: str) -> DataFrame:
     """Earlier finalists for open roles, from clean tables in which repeated people are merged."""
-    warehouse = os.path.join(new_run_folder(spark, "past_finalists"), "merged")
+    run = new_run_folder(spark, "past_finalists")
+    warehouse = os.path.join(run, "merged")
     merge_repeated_people(spark, d, warehouse)
     people, log, cards = (loading.read_loaded(spark, warehouse, name) for name in ("candidates", "stage_events", "scorecards"))
-    return finalists.past_finalists_for_openings(_roles(spark, d), people, log, cards)
+    found, path = finalists.past_finalists(_roles(spark, d), people, log, cards), os.path.join(run, "finalists")
+    found.write.parquet(path)
+    return finalists.ranked_finalists(spark.read.schema(found.schema).parquet(path))
 
 
 def adjusted_candidate_scores(spark: SparkSession, d: str) -> DataFrame:

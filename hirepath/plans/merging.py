@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirepath.functions import strip_text
-from hirepath.operators.cleaning import clean_candidates, clean_events, normalize_text
+from hirepath.operators.cleaning import clean_events, coerce_numeric, normalize_text
 from hirepath.plans.loading import NewRun
 from hirepath.spec import DEFAULT_SPEC, FunnelSpec
 
@@ -57,7 +57,9 @@ def merge_repeated_people(
     run = NewRun(spark, warehouse)
     # Stored, as several joins below read it.
     ids = run.store("merged_ids", merged_ids(candidates, spec))
-    run.store("candidates", clean_candidates(candidates, spec))
+    # The same rows as ``clean_candidates``, without grouping the people again.
+    kept = ids.filter("candidate_id = merged_id")
+    run.store("candidates", coerce_numeric(normalize_text(candidates).join(kept, "candidate_id", "left_semi").select(candidates.columns)))
 
     def unknown(name: str, rows: DataFrame) -> DataFrame:
         # Only distinct ids are compared. The unknown ones are stored, so that Spark knows how few they are.

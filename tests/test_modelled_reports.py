@@ -101,6 +101,11 @@ def test_finalists_of_all_tables_have_unbroken_ranks(spark):
         assert own.sort_values(["mean_score", "candidate_id"], ascending=[False, True])["candidate_id"].tolist() == own["candidate_id"].tolist()
 
 
+def test_finalists_are_found_once_and_ranked_as_stored(spark):
+    found = jobs.past_finalists_for_openings(spark, data_dir("sf0.001"))
+    assert {os.path.basename(os.path.dirname(path)) for path in found.inputFiles()} == {"finalists"}
+
+
 def test_adjusted_scores_solve_the_least_squares_problem(spark):
     cards = pd.read_parquet(os.path.join(data_dir("odd"), "scorecards.parquet")).drop_duplicates()
     cards = cards[cards["score"].between(1, 5) & cards["interviewer_name"].notna()]
